@@ -171,7 +171,7 @@ def anti_join_loaded_files_compat(files: DataFrame, ledger: DataFrame) -> DataFr
     others = (cand.where(F.col("_valid") & F.col("_complex"))
               .select("path", "_pattern")
               .unionByName(short.select("path", "_pattern")))
-    other_hits = (ledger_names.join(broadcast_if_small(others, 100_000),
+    other_hits = (ledger_names.join(broadcast_if_small(others),
                                     F.expr("ledger_name rlike _pattern"), "inner")
                   .select("path"))
     hits = indexed_hits.unionByName(other_hits).distinct()

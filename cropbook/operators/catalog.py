@@ -1,8 +1,10 @@
 """Catalogue joins: product checks and name look-ups.
 
 Catalogues do not grow with the facts, but their size is still checked before
-a broadcast hint is given; above the limit the join is left to the planner
-(AQE picks broadcast or sort-merge from runtime sizes).
+a broadcast hint is given: the optimizer's size estimate of the side (an upper
+bound built from file sizes) must be under the limit.  Above it the join is
+left to the planner, and AQE picks broadcast or sort-merge from the sizes it
+measures at run time.
 """
 
 from __future__ import annotations
@@ -10,13 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalogue, in rows, that is hinted for broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size, in bytes, of a side hinted for broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; bigger sides get no hint."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a DataFrame's size, without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the estimated size is under ``max_bytes``."""
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -37,7 +44,7 @@ def catalogue_codes(df: DataFrame) -> DataFrame:
 def semi_join_codes(rows: DataFrame, catalogue: DataFrame, code: str = "product_code") -> DataFrame:
     """Rows whose code equals a catalogue code exactly."""
     codes = broadcast_if_small(catalogue_codes(catalogue).withColumnRenamed("product_code", code))
-    return rows.join(codes, code, "left_semi")
+    return rows.join(codes, code, "left_semi").select(*rows.columns)
 
 
 def named_products(products: DataFrame, categories: DataFrame) -> DataFrame:

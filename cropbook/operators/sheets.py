@@ -64,20 +64,43 @@ def _field_kinds(templates) -> dict[str, str]:
     return kinds
 
 
+def _keep_terms(s: T.SheetLayout) -> list[tuple[int, int]]:
+    """The keep sum as (cell position, weight) pairs, derived columns expanded.
+
+    For the current premium stock sheet the six kept values reduce to twice
+    the opening, local and transfer-in cells: out and expiry cancel.
+    """
+    positions = {f.name: f.pos for f in s.fields if f.kind == "qty"}
+    derived = dict(s.derived)
+    weights: dict[int, int] = {}
+    for name in s.keep_columns:
+        terms = derived.get(name, ((name, 1),))
+        for col, sign in terms:
+            weights[positions[col]] = weights.get(positions[col], 0) + sign
+    return sorted((p, w) for p, w in weights.items() if w != 0)
+
+
+def _keep_slots(templates) -> int:
+    return max(len(_keep_terms(s)) for _, s in _layouts(templates))
+
+
 def layout_table(spark, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
                  require_documents: bool = False) -> DataFrame:
     """The templates as a small table, one row per (version, sheet_no).
 
     For each output column ``c`` it holds ``pos_c`` (its cell, null if the
-    layout lacks it) and ``keep_c`` (whether it counts in the keep sum); it
-    also holds the code cell, width, catalogue, target table, code rule, up
-    to two text cells whose byte lengths count in the keep sum, whether
-    closing stock is derived and which document number must be non-empty.
+    layout lacks it) and ``has_c``; it also holds the code cell, width,
+    catalogue, target table and code rule, the keep sum as weighted cell
+    positions (``keep_pos_i``, ``keep_w_i``), up to two text cells whose byte
+    lengths count in the keep sum, whether closing stock is derived and which
+    document number must be non-empty.
     """
     kinds = _field_kinds(templates)
+    slots = _keep_slots(templates)
     rows = []
     for t, s in _layouts(templates):
         positions = {f.name: f.pos for f in s.fields}
+        keep = _keep_terms(s)
         row = {"version": t.version, "sheet_no": s.sheet_no, "code_pos": s.code_pos,
                "width": s.width, "catalogue": s.catalogue, "target": s.target,
                "code_rule": s.code_rule,
@@ -87,18 +110,21 @@ def layout_table(spark, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
                "document_field": (s.document_field
                                   if s.document_field and (s.document_required or require_documents)
                                   else None)}
+        for i in range(slots):
+            row[f"keep_pos_{i}"] = keep[i][0] if i < len(keep) else None
+            row[f"keep_w_{i}"] = keep[i][1] if i < len(keep) else None
         for name, kind in kinds.items():
-            present = name in positions or any(name == d for d, _ in s.derived)
             row[f"pos_{name}"] = positions.get(name) if kind != "stamp_date" else None
-            row[f"has_{name}"] = present
-            row[f"keep_{name}"] = name in s.keep_columns
+            row[f"has_{name}"] = name in positions or any(name == d for d, _ in s.derived)
         rows.append(row)
     fields = [("version", "string"), ("sheet_no", "int"), ("code_pos", "int"), ("width", "int"),
               ("catalogue", "string"), ("target", "string"), ("code_rule", "string"),
               ("bytes_pos_1", "int"), ("bytes_pos_2", "int"), ("derive_closing", "boolean"),
               ("document_field", "string")]
+    for i in range(slots):
+        fields += [(f"keep_pos_{i}", "int"), (f"keep_w_{i}", "int")]
     for name in kinds:
-        fields += [(f"pos_{name}", "int"), (f"has_{name}", "boolean"), (f"keep_{name}", "boolean")]
+        fields += [(f"pos_{name}", "int"), (f"has_{name}", "boolean")]
     schema = ", ".join(f"{n} {ty}" for n, ty in fields)
     return spark.createDataFrame([tuple(r[n] for n, _ in fields) for r in rows], schema)
 
@@ -119,67 +145,80 @@ def _column_expr(name: str, kind: str) -> Column:
 
 def with_lineage(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES) -> DataFrame:
     """Add file name, stamp, farm, file id, template version, sheet number and row id."""
-    file_name = names.file_name_of("path")
-    return (rows
-            .withColumn("file_name", file_name)
-            .withColumn("stamp", names.parse_file_stamp(F.col("file_name")))
-            .withColumn("farm", names.parse_farm(F.col("file_name")))
-            .withColumn("file_id", ids.make_file_id(F.col("file_name")))
-            .withColumn("version", version_of("stamp", templates))
-            .withColumn("sheet_no", sheet_no_of("sheet_name"))
-            .withColumn("row_id", ids.make_row_id("path", "sheet_name", "row_no")))
+    named = rows.select("*", names.file_name_of("path").alias("file_name"))
+    stamped = named.select("*", names.parse_file_stamp(F.col("file_name")).alias("stamp"),
+                           names.parse_farm(F.col("file_name")).alias("farm"),
+                           ids.make_file_id(F.col("file_name")).alias("file_id"),
+                           sheet_no_of("sheet_name").alias("sheet_no"),
+                           ids.make_row_id("path", "sheet_name", "row_no").alias("row_id"))
+    return stamped.select("*", version_of("stamp", templates).alias("version"))
 
 
 def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
-                     require_documents: bool = False) -> DataFrame:
-    """Typed candidate rows of every known sheet, with the tests still as flags.
+                     require_documents: bool = False, tests_only: bool = False) -> DataFrame:
+    """Typed rows of every known sheet, with the load tests as flags.
 
-    The layout table is broadcast (it has one row per layout) and joined on
+    The layout table is broadcast (one row per layout) and joined on
     (version, sheet_no); each output column is then one expression reading
     the cell its layout names.  Adds ``product_code`` (first four characters
     of the code cell), ``width_ok``, ``code_ok`` (header rule for sheets 1-13,
-    numeric rule for the forecast), ``keep_sum`` and ``keep_ok`` (keep sum
-    above 0 and, where asked, a non-empty document number), ``catalogue``,
-    ``target`` and one column per layout field.  Unknown sheets and
-    decode-error rows are dropped.
+    numeric rule for the forecast), ``keep_sum`` and ``keep_ok`` (weighted sum
+    of the layout's keep cells above 0 and, where asked, a non-empty document
+    number), ``catalogue``, ``target`` and one column per layout field.
+    Unknown sheets and decode-error rows are dropped.
+
+    The keep sum is computed from the cells themselves, not from the typed
+    columns, so a later filter on it stays a small expression for the
+    optimizer.
     """
     kinds = _field_kinds(templates)
+    slots = _keep_slots(templates)
     layouts = F.broadcast(layout_table(rows.sparkSession, templates, require_documents))
-    rows = with_lineage(rows.where(F.col("sheet_name").isNotNull()), templates)
-    joined = rows.join(layouts, ["version", "sheet_no"], "inner")
-    projected = joined.select(
-        *rows.columns, "code_pos", "width", "catalogue", "target", "code_rule", "bytes_pos_1",
-        "bytes_pos_2", "derive_closing", "document_field",
-        *[F.col(f"keep_{n}") for n in kinds],
-        C.extract_product_code(C.cell("cells", F.col("code_pos"))).alias("product_code"),
-        *[_column_expr(n, k).cast(_TYPES[k]).alias(n) for n, k in kinds.items()])
-    if "closing_kg" in kinds:
-        parts = (F.col("opening_kg") + F.col("local_in_kg") + F.col("transfer_in_kg")
-                 - F.col("out_kg") - F.col("expired_kg"))
-        projected = projected.withColumn(
-            "closing_kg", F.when(F.col("derive_closing"), parts.cast(QTY_TYPE))
-            .otherwise(F.col("closing_kg")))
-    keep_terms = [F.when(F.col(f"keep_{n}"), F.coalesce(F.col(n), F.lit(0)))
-                  .otherwise(F.lit(0)) for n, k in kinds.items() if k == "qty"]
+    lineage = with_lineage(rows.where(F.col("sheet_name").isNotNull()), templates)
+    joined = lineage.join(layouts, ["version", "sheet_no"], "inner")
+    code = C.extract_product_code(C.cell("cells", F.col("code_pos")))
+    keep_terms = [F.when(F.col(f"keep_pos_{i}").isNotNull(),
+                         C.parse_quantity(C.cell("cells", F.col(f"keep_pos_{i}")))
+                         * F.col(f"keep_w_{i}")).otherwise(F.lit(0)) for i in range(slots)]
     keep_terms += [C.utf8_length(C.cell("cells", F.col("bytes_pos_1"))),
                    C.utf8_length(C.cell("cells", F.col("bytes_pos_2")))]
-    keep_sum = reduce(lambda a, b: a + b, keep_terms)
+    keep_sum = reduce(lambda a, b: a + b, keep_terms).cast("decimal(38,3)")
     docs = [n for n in ("transfer_no", "sales_order_no") if n in kinds]
     document = None
     for n in docs:
-        document = (F.when(F.col("document_field") == n, F.col(n)) if document is None
-                    else document.when(F.col("document_field") == n, F.col(n)))
+        cell_n = C.cell("cells", F.col(f"pos_{n}"))
+        document = (F.when(F.col("document_field") == n, cell_n) if document is None
+                    else document.when(F.col("document_field") == n, cell_n))
     document_ok = (F.col("document_field").isNull()
                    | F.coalesce(F.length(document) > 0, F.lit(False))) if docs else F.lit(True)
-    code = F.col("product_code")
-    return (projected
-            .withColumn("width_ok", F.coalesce(F.size("cells") >= F.col("width"), F.lit(False)))
-            .withColumn("code_ok", F.when(F.col("code_rule") == "numeric", C.is_numeric_code(code))
-                        .otherwise(~C.is_header_code(code)))
-            .withColumn("keep_sum", keep_sum.cast("decimal(38,3)"))
-            .withColumn("keep_ok", F.coalesce(F.col("keep_sum") > 0, F.lit(False)) & document_ok)
-            .drop(*[f"keep_{n}" for n in kinds], "bytes_pos_1", "bytes_pos_2", "derive_closing",
-                  "document_field"))
+    code_ok = F.when(F.col("code_rule") == "numeric", C.is_numeric_code(code)).otherwise(
+        ~C.is_header_code(code))
+    tested = joined.select(
+        *lineage.columns, "code_pos", "width", "catalogue", "target", "derive_closing",
+        *[F.col(f"pos_{n}") for n in kinds], *[F.col(f"has_{n}") for n in kinds],
+        code.alias("product_code"),
+        F.coalesce(F.size("cells") >= F.col("width"), F.lit(False)).alias("width_ok"),
+        code_ok.alias("code_ok"),
+        keep_sum.alias("keep_sum"),
+        (F.coalesce(keep_sum > 0, F.lit(False)) & document_ok).alias("keep_ok"))
+    if tests_only:
+        return tested.drop(*[f"pos_{n}" for n in kinds], *[f"has_{n}" for n in kinds])
+    return typed_columns(tested, templates)
+
+
+def typed_columns(tested: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES) -> DataFrame:
+    """Add one typed column per layout field to rows from ``parse_sheet_rows``."""
+    kinds = _field_kinds(templates)
+    base = [c for c in tested.columns if not c.startswith(("pos_", "has_"))]
+    projected = tested.select(*base, *[_column_expr(n, k).cast(_TYPES[k]).alias(n)
+                                       for n, k in kinds.items()])
+    if "closing_kg" in kinds:
+        parts = (F.col("opening_kg") + F.col("local_in_kg") + F.col("transfer_in_kg")
+                 - F.col("out_kg") - F.col("expired_kg"))
+        projected = projected.withColumn(
+            "closing_kg", F.when(F.col("derive_closing"), parts.cast(QTY_TYPE))
+            .otherwise(F.col("closing_kg")))
+    return projected.drop("derive_closing")
 
 
 _TYPES = {"qty": QTY_TYPE, "text": "string", "trimmed": "string", "stamp_date": "date"}
@@ -223,12 +262,17 @@ def check_catalogues(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
 def load_sheets(rows: DataFrame, products: DataFrame, commercial_products: DataFrame,
                 categories: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
                 require_documents: bool = False) -> DataFrame:
-    """Every row that passes width, code and keep tests, with ``known`` set.
+    """Every row that passes width, code and keep tests, typed, with ``known`` set.
 
     Known rows are facts; unknown ones are 'unknown product' rejects.  The
     forecast's product and category names are filled for named codes.
     """
-    parsed = parse_sheet_rows(rows, templates, require_documents)
+    tested = parse_sheet_rows(rows, templates, require_documents, tests_only=False)
+    return checked_candidates(tested, products, commercial_products, categories)
+
+
+def checked_candidates(parsed: DataFrame, products: DataFrame, commercial_products: DataFrame,
+                       categories: DataFrame) -> DataFrame:
     candidates = parsed.where(F.col("width_ok") & F.col("code_ok") & F.col("keep_ok"))
     lookup = product_lookup(products, commercial_products, categories)
     return check_catalogues(candidates, lookup)
