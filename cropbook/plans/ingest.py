@@ -157,7 +157,8 @@ class IngestRun:
                 "harvest_lines": self.harvest_lines(),
                 "movement_lines": self.movement_lines(),
                 "forecast_lines": self.forecast_lines(),
-                "rejects": self.rejects.select(*REJECT_COLUMNS),
+                "rejects": self.load_rejects.select(*REJECT_COLUMNS),
+                "unreadable_files": self.unreadable.select(*REJECT_COLUMNS),
                 "ingest_results": self.results(),
                 "file_ledger": self.ledger_rows(),
             }, batch_id, fail_before_ledger)
@@ -172,3 +173,113 @@ def run_from_store(store: FactStore, files: DataFrame, sheet_rows: DataFrame, pr
     if ledger is None:
         ledger = files.sparkSession.createDataFrame([], "file_id string, stamp string, farm string, file_name string")
     return IngestRun(files, sheet_rows, ledger, products, commercial_products, categories, **kw)
+
+
+# --- jobs over a folder of tables -------------------------------------------------------------
+
+def _run(spark, tables_dir: str, store: FactStore | None = None, **kw) -> IngestRun:
+    from cropbook.sources.tables import Tables
+    t = Tables(spark, tables_dir)
+    if store is None:
+        return IngestRun(t.landing_files, t.sheet_cells, t.file_ledger, t.products,
+                         t.commercial_products, t.categories, **kw)
+    return run_from_store(store, t.landing_files, t.sheet_cells, t.products,
+                          t.commercial_products, t.categories, **kw)
+
+
+def _store(spark, tables_dir: str, warehouse: str | None) -> FactStore:
+    from cropbook.session import fresh_work_dir
+    return FactStore(spark, warehouse or fresh_work_dir(spark, "warehouse"), base_dir=tables_dir)
+
+
+def _batch_rows(store: FactStore, name: str, batch_id: str) -> DataFrame:
+    df = store.read(name, with_batch=True)
+    return df.where(F.col("batch_id") == batch_id).drop("batch_id", "report_date")
+
+
+def ingest_workbooks(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load every new, well-named, readable landing workbook once.
+
+    Appends ledger, harvest, movement, forecast, reject and result rows to
+    the warehouse (a fresh folder under the checkpoint root by default, on top
+    of the stored tables of ``tables_dir``) and returns the per-file counts read
+    back from it.
+    """
+    store = _store(spark, tables_dir, warehouse)
+    batch = _run(spark, tables_dir, store).write(store)
+    return _batch_rows(store, "ingest_results", batch).select(*RESULT_COLUMNS)
+
+
+def build_file_ledger(spark, tables_dir: str) -> DataFrame:
+    """The ledger rows an ingest of the landing folder would add."""
+    return _run(spark, tables_dir).ledger_rows()
+
+
+def validate_workbooks_dry_run(spark, tables_dir: str) -> DataFrame:
+    """Per landing file: the status and counts an ingest would give; writes nothing."""
+    run = _run(spark, tables_dir)
+    status = A.dry_run_status(run.classified, run.sheet_rows).select("path", "status")
+    counts = run.results().select("path", "harvest_rows", "movement_rows", "forecast_rows",
+                                  "rejected_rows")
+    cols = ["harvest_rows", "movement_rows", "forecast_rows", "rejected_rows"]
+    return (status.join(counts, "path", "left")
+            .select("path", "status",
+                    *[F.when(F.col("status") == A.ACCEPTED, F.coalesce(F.col(c), F.lit(0)))
+                      .otherwise(F.lit(0)).cast("bigint").alias(c) for c in cols]))
+
+
+def collect_rejects(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every sheet row or sheet an ingest could not load, and every unreadable
+    accepted file, with a reason, as stored beside the loaded tables."""
+    store = _store(spark, tables_dir, warehouse)
+    batch = _run(spark, tables_dir, store).write(store)
+    rows = _batch_rows(store, "rejects", batch).unionByName(
+        _batch_rows(store, "unreadable_files", batch))
+    return rows.select("path", "sheet_name", "row_no", "reason")
+
+
+SINK_TABLES = ("file_ledger", "harvest_lines", "movement_lines", "forecast_lines", "rejects")
+
+
+def sink_append_tables(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append one ingest run and report each stored table's rows before and after."""
+    store = _store(spark, tables_dir, warehouse)
+    before = {name: store.count(name) for name in SINK_TABLES}
+    batch = _run(spark, tables_dir, store).write(store)
+    rows = []
+    for name in SINK_TABLES:
+        added = _batch_rows(store, name, batch).count() if store.read(name, True) is not None else 0
+        rows.append((name, before[name], added, store.count(name)))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, "
+                                       "rows_after bigint")
+
+
+def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Show that a run is visible completely or not at all.
+
+    A first attempt stops after writing its facts, before the ledger; a
+    retry then runs to the end.  One row per table: visible rows before, after
+    the failed attempt, and after the retry, plus the rows the failed attempt
+    left on storage where no reader sees them.
+    """
+    store = _store(spark, tables_dir, warehouse)
+    tables = SINK_TABLES + ("ingest_results",)
+    before = {name: store.count(name) for name in tables}
+    failed = new_id = None
+    try:
+        failed = _run(spark, tables_dir, store).write(store, fail_before_ledger=True)
+    except RuntimeError as stop:
+        failed = str(stop).rsplit(" ", 1)[-1]
+    after_failure = {name: store.count(name) for name in tables}
+    new_id = _run(spark, tables_dir, store).write(store)
+    after_retry = {name: store.count(name) for name in tables}
+    orphans = {}
+    for name in tables:
+        raw = store._appended(name)
+        orphans[name] = 0 if raw is None else raw.where(F.col("batch_id") == failed).count()
+    rows = [(name, failed, new_id, before[name], after_failure[name], after_retry[name], orphans[name])
+            for name in tables]
+    return spark.createDataFrame(rows, "table_name string, failed_batch string, published_batch string, "
+                                       "rows_before bigint, rows_after_failed_run bigint, "
+                                       "rows_after_retry bigint, unpublished_rows bigint")
+

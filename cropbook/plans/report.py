@@ -176,3 +176,19 @@ def all_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
                           t.categories, every_day=True)
     rows = rows.withColumn("report_date", R.report_date_of_day(R.DAY))
     return rows.where(F.col("report_date").isNotNull()).select("report_date", *REPORT_COLUMNS)
+
+
+def rebuild_daily_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Recompute every stored day's report and store it partitioned by ``report_date``.
+
+    Written with dynamic partition overwrite, so rerunning replaces exactly
+    the days it computes.  Returns the stored reports read back.
+    """
+    from cropbook.session import fresh_work_dir
+
+    output = output or fresh_work_dir(spark, "daily-reports")
+    reports = all_daily_reports(spark, tables_dir)
+    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date").parquet(output))
+    stored = spark.read.parquet(output)
+    return stored.select("report_date", *REPORT_COLUMNS)

@@ -4,7 +4,8 @@ A ``FactStore`` keeps the tables of one warehouse folder:
 
 * ``file_ledger`` - one row per loaded file;
 * ``harvest_lines``, ``movement_lines``, ``forecast_lines`` - the facts;
-* ``rejects`` - rows and sheets a run could not load, with a reason;
+* ``rejects`` - rows and sheets of loaded files that could not be loaded;
+* ``unreadable_files`` - accepted files whose decoding failed (not loaded);
 * ``ingest_results`` - per-file row counts of each run.
 
 Each run appends Parquet files partitioned by ``report_date`` and tags every
@@ -32,7 +33,8 @@ from cropbook.operators.catalog import broadcast_if_small
 from cropbook.sources.tables import read_table, table_path
 
 LEDGER = "file_ledger"
-FACT_TABLES = ("harvest_lines", "movement_lines", "forecast_lines", "rejects", "ingest_results")
+FACT_TABLES = ("harvest_lines", "movement_lines", "forecast_lines", "rejects", "unreadable_files",
+               "ingest_results")
 ALL_TABLES = (LEDGER,) + FACT_TABLES
 STORED_INPUT_TABLES = (LEDGER, "harvest_lines", "movement_lines", "forecast_lines")
 
@@ -127,3 +129,43 @@ class FactStore:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.location(name)))
+
+
+class VersionedTable:
+    """A table replaced as a whole: readers see the old or the new version, never a mix.
+
+    Each version is written to its own folder; only after the write succeeds
+    is an empty marker ``_committed/<version>`` created.  Readers take the
+    greatest committed version.  Version names start with the time in
+    nanoseconds, so they sort in write order.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def current_version(self) -> str | None:
+        hpath, fs = self._fs(f"{self.root}/_committed")
+        if not fs.exists(hpath):
+            return None
+        names = sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+        return names[-1] if names else None
+
+    def publish(self, df: DataFrame) -> str:
+        import time
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
+        hpath, fs = self._fs(f"{self.root}/_committed/{version}")
+        fs.create(hpath, False).close()
+        return version
+
+    def read(self) -> DataFrame | None:
+        version = self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/version={version}")
