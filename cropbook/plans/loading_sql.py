@@ -473,3 +473,35 @@ UNION ALL
     WHERE width_ok AND code_ok AND keep_ok
       AND product_code NOT IN (SELECT product_code FROM ({_catalogue_sql(_layout(v, s)[5])}))"""
     for v in ("v3", "v2") for s in range(1, 15))
+
+
+def _file_id(name: str) -> str:
+    h = f"sha256(CAST(to_json(['file', {name}]) AS VARCHAR))"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' "
+            f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+
+
+INGEST_WORKBOOKS_SQL = f"""
+SELECT path, file_name, stamp, farm, {_file_id('file_name')} AS file_id, harvest_rows, movement_rows,
+       forecast_rows, rejected_rows
+FROM ({INGEST_COUNTS_SQL})
+"""
+
+BUILD_FILE_LEDGER_FULL_SQL = f"""
+SELECT {_file_id('file_name')} AS file_id, stamp, farm, file_name FROM ({FILES_TO_LOAD_SQL})
+"""
+
+SINK_APPEND_TABLES_SQL = f"""
+WITH c AS ({INGEST_COUNTS_SQL}),
+t AS (
+  SELECT 'file_ledger' AS table_name, (SELECT count(*) FROM file_ledger) AS rows_before,
+         (SELECT count(*) FROM c) AS rows_added
+  UNION ALL SELECT 'harvest_lines', (SELECT count(*) FROM harvest_lines), (SELECT sum(harvest_rows) FROM c)
+  UNION ALL SELECT 'movement_lines', (SELECT count(*) FROM movement_lines), (SELECT sum(movement_rows) FROM c)
+  UNION ALL SELECT 'forecast_lines', (SELECT count(*) FROM forecast_lines), (SELECT sum(forecast_rows) FROM c)
+  UNION ALL SELECT 'rejects', 0, (SELECT sum(rejected_rows) FROM c)
+)
+SELECT table_name, CAST(rows_before AS BIGINT) AS rows_before, CAST(rows_added AS BIGINT) AS rows_added,
+       CAST(rows_before + rows_added AS BIGINT) AS rows_after
+FROM t
+"""

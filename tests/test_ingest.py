@@ -89,3 +89,17 @@ def test_report_over_store_after_ingest(spark, sf001, tmp_path):
 def test_rebuild_daily_reports_matches_reference_sql(spark, sf001, tmp_path):
     got = P.rebuild_daily_reports(spark, sf001, output=str(tmp_path / "reports"))
     assert_same(got, sf001, RS.REBUILD_DAILY_REPORTS_SQL)
+
+
+def test_ingest_with_ids_matches_reference_sql(spark, sf001, tmp_path):
+    got = I.ingest_workbooks(spark, sf001, warehouse=str(tmp_path / "wh"))
+    assert_same(got, sf001, S.INGEST_WORKBOOKS_SQL)
+
+
+def test_full_ledger_rows_match_reference_sql(spark, sf001):
+    assert_same(I.build_file_ledger(spark, sf001), sf001, S.BUILD_FILE_LEDGER_FULL_SQL)
+
+
+def test_sink_matches_reference_sql(spark, sf001, tmp_path):
+    got = I.sink_append_tables(spark, sf001, warehouse=str(tmp_path / "wh"))
+    assert_same(got, sf001, S.SINK_APPEND_TABLES_SQL)
