@@ -62,6 +62,23 @@ def parse_quantity(text: Column | str) -> Column:
     return F.coalesce(value, F.lit(0).cast(QTY))
 
 
+def quantity_sql(arg: str) -> str:
+    """``parse_quantity`` as Spark SQL text over the SQL expression ``arg``.
+
+    Used where many quantity columns are built at once: one parsed SQL
+    expression per column is much cheaper to construct than a tree of
+    column calls.  ``parse_quantity`` gives the same values.
+    """
+    t = f"trim({arg})"
+    plain = PLAIN_NUMBER_PATTERN.replace("\\", "\\\\")
+    number = NUMBER_PATTERN.replace("\\", "\\\\")
+    wide = f"try_cast({t} AS {WIDE})"
+    cut = f"regexp_extract({t}, '^([+-]?[0-9]*\\\\.?[0-9]{{0,3}})', 1)"
+    return (f"coalesce(CASE WHEN {t} RLIKE '{plain}' THEN try_cast({cut} AS {QTY}) "
+            f"WHEN {t} RLIKE '{number}' THEN try_cast({wide} - ({wide} % CAST(0.001 AS DECIMAL(4,3))) "
+            f"AS {QTY}) END, CAST(0 AS {QTY}))")
+
+
 def parse_quantity_compat(text: Column | str) -> Column:
     """The historical parse: keep the first d + 3 characters, d being the 1-based
     position of the first '.' in the trimmed text (0 without one), and read that

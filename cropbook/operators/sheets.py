@@ -129,18 +129,23 @@ def layout_table(spark, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
     return spark.createDataFrame([tuple(r[n] for n, _ in fields) for r in rows], schema)
 
 
+_ASCII_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
 def _column_expr(name: str, kind: str) -> Column:
-    pos = F.col(f"pos_{name}")
-    value = C.cell("cells", pos)
+    """One typed output column as a single SQL expression (cheap to construct)."""
+    value = f"get(cells, pos_{name})"
     if kind == "qty":
-        return F.when(F.col(f"has_{name}"), C.parse_quantity(value))
-    if kind == "text":
-        return F.when(F.col(f"has_{name}"), value)
-    if kind == "trimmed":
-        return F.when(F.col(f"has_{name}"), C.trim_text(value))
-    if kind == "stamp_date":
+        body = C.quantity_sql(value)
+    elif kind == "text":
+        body = value
+    elif kind == "trimmed":
+        body = f"btrim({value}, {_ASCII_SPACE_SQL})"
+    elif kind == "stamp_date":
         return F.when(F.col(f"has_{name}"), names.stamp_to_date("stamp"))
-    raise ValueError(f"unknown field kind {kind}")
+    else:
+        raise ValueError(f"unknown field kind {kind}")
+    return F.expr(f"CASE WHEN has_{name} THEN {body} END")
 
 
 def with_lineage(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES) -> DataFrame:
@@ -177,9 +182,9 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
     lineage = with_lineage(rows.where(F.col("sheet_name").isNotNull()), templates)
     joined = lineage.join(layouts, ["version", "sheet_no"], "inner")
     code = C.extract_product_code(C.cell("cells", F.col("code_pos")))
-    keep_terms = [F.when(F.col(f"keep_pos_{i}").isNotNull(),
-                         C.parse_quantity(C.cell("cells", F.col(f"keep_pos_{i}")))
-                         * F.col(f"keep_w_{i}")).otherwise(F.lit(0)) for i in range(slots)]
+    keep_terms = [F.expr(f"CASE WHEN keep_pos_{i} IS NOT NULL THEN "
+                         f"{C.quantity_sql(f'get(cells, keep_pos_{i})')} * keep_w_{i} ELSE 0 END")
+                  for i in range(slots)]
     keep_terms += [C.utf8_length(C.cell("cells", F.col("bytes_pos_1"))),
                    C.utf8_length(C.cell("cells", F.col("bytes_pos_2")))]
     keep_sum = reduce(lambda a, b: a + b, keep_terms).cast("decimal(38,3)")
