@@ -22,6 +22,7 @@ from cropbook import templates as T
 from cropbook.functions import cells as C
 from cropbook.functions import ids, names
 from cropbook.operators.catalog import broadcast_if_small
+from cropbook.operators.partitioning import spread_for_cpu
 
 QTY_TYPE = "decimal(18,3)"
 
@@ -179,7 +180,8 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
     kinds = _field_kinds(templates)
     slots = _keep_slots(templates)
     layouts = F.broadcast(layout_table(rows.sparkSession, templates, require_documents))
-    lineage = with_lineage(rows.where(F.col("sheet_name").isNotNull()), templates)
+    known = rows.where(F.col("sheet_name").isin(*T.SHEET_NAMES))
+    lineage = with_lineage(spread_for_cpu(known, "path", "sheet_name", "row_no"), templates)
     joined = lineage.join(layouts, ["version", "sheet_no"], "inner")
     code = C.extract_product_code(C.cell("cells", F.col("code_pos")))
     keep_terms = [F.expr(f"CASE WHEN keep_pos_{i} IS NOT NULL THEN "
@@ -204,8 +206,9 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
         code.alias("product_code"),
         F.coalesce(F.size("cells") >= F.col("width"), F.lit(False)).alias("width_ok"),
         code_ok.alias("code_ok"),
-        keep_sum.alias("keep_sum"),
-        (F.coalesce(keep_sum > 0, F.lit(False)) & document_ok).alias("keep_ok"))
+        keep_sum.alias("keep_sum"), document_ok.alias("document_ok"))
+    tested = tested.withColumn(
+        "keep_ok", F.coalesce(F.col("keep_sum") > 0, F.lit(False)) & F.col("document_ok")).drop("document_ok")
     if tests_only:
         return tested.drop(*[f"pos_{n}" for n in kinds], *[f"has_{n}" for n in kinds])
     return typed_columns(tested, templates)
