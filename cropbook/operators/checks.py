@@ -160,3 +160,43 @@ def monthly_farm_harvest(harvest: DataFrame, products: DataFrame, categories: Da
     return (dated.join(dim, "product_code", "inner")
             .groupBy("farm", F.date_format("_date", "yyyy-MM").alias("month"), "category_name")
             .agg(F.sum("harvest_kg").cast(SUM).alias("harvest_kg")))
+
+
+def missing_submissions(ledger: DataFrame) -> DataFrame:
+    """Farms that submitted on one day but not on the next, up to the last day on record.
+
+    One row per (farm, report_date) where the farm has ledger rows on the day
+    before ``report_date`` and none on it; ``last_stamp`` is the farm's last
+    stamp of the day before.  The last day on record is one scalar.
+    """
+    days = (ledger.select("farm", "stamp", names.stamp_to_date("stamp").alias("report_date"))
+            .where(F.col("report_date").isNotNull())
+            .groupBy("farm", "report_date").agg(F.max("stamp").alias("last_stamp")))
+    last_day = days.agg(F.max("report_date")).first()[0]
+    if last_day is None:
+        return days.select("farm", "report_date", "last_stamp").limit(0)
+    next_days = days.select("farm", F.date_add("report_date", 1).alias("report_date"), "last_stamp")
+    return (next_days.where(F.col("report_date") <= F.lit(last_day))
+            .join(days.select("farm", "report_date"), ["farm", "report_date"], "left_anti"))
+
+
+def product_stock_trend(movements: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per product and day: premium and commercial closing stock of every farm's latest
+    summary, summed over farms, with the change from the product's previous report day.
+
+    The window runs per product over its days, after aggregation, so each
+    partition holds one row per day.
+    """
+    from pyspark.sql import Window
+
+    stock = R.summary_side(R.build_submission_summary(movements, forecast))
+    dated = (stock.withColumn("report_date", names.stamp_to_date(R.DAY))
+             .where(F.col("report_date").isNotNull())
+             .select("report_date", "product_code", "premium_stock_kg", "commercial_stock_kg"))
+    w = Window.partitionBy("product_code").orderBy("report_date")
+    return dated.select(
+        "report_date", "product_code", "premium_stock_kg", "commercial_stock_kg",
+        (F.col("premium_stock_kg") - F.lag("premium_stock_kg").over(w)).cast(SUM)
+        .alias("premium_stock_change_kg"),
+        (F.col("commercial_stock_kg") - F.lag("commercial_stock_kg").over(w)).cast(SUM)
+        .alias("commercial_stock_change_kg"))

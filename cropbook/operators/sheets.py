@@ -126,8 +126,19 @@ def layout_table(spark, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
         fields += [(f"keep_pos_{i}", "int"), (f"keep_w_{i}", "int")]
     for name in kinds:
         fields += [(f"pos_{name}", "int"), (f"has_{name}", "boolean")]
-    schema = ", ".join(f"{n} {ty}" for n, ty in fields)
-    return spark.createDataFrame([tuple(r[n] for n, _ in fields) for r in rows], schema)
+    values = ", ".join("(" + ", ".join(_sql_literal(r[n], ty) for n, ty in fields) + ")" for r in rows)
+    names_sql = ", ".join(n for n, _ in fields)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS layouts({names_sql})")
+
+
+def _sql_literal(value, ty: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {ty})"
+    if ty == "string":
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if ty == "boolean":
+        return "true" if value else "false"
+    return f"CAST({int(value)} AS {ty})"
 
 
 _ASCII_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"

@@ -73,3 +73,14 @@ def monthly_farm_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return checks.monthly_farm_harvest(t.harvest_lines, t.products, t.categories)
 
+
+
+def missing_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Farms that submitted on one day and not on the next."""
+    return checks.missing_submissions(Tables(spark, tables_dir).file_ledger)
+
+
+def product_stock_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily closing stock per product over all farms, with its day-over-day change."""
+    t = Tables(spark, tables_dir)
+    return checks.product_stock_trend(t.movement_lines, t.forecast_lines)

@@ -130,3 +130,42 @@ JOIN categories c ON c.category_id = p.category_id
 WHERE {_date8('l.d')} IS NOT NULL
 GROUP BY ALL
 """
+
+MISSING_SUBMISSIONS_SQL = f"""
+WITH d AS (
+  SELECT farm, {_date8('stamp')} AS report_date, max(stamp) AS last_stamp
+  FROM file_ledger WHERE {_date8('stamp')} IS NOT NULL GROUP BY ALL
+)
+SELECT p.farm, CAST(p.report_date + 1 AS DATE) AS report_date, p.last_stamp
+FROM d p
+WHERE p.report_date + 1 <= (SELECT max(report_date) FROM d)
+  AND NOT EXISTS (SELECT 1 FROM d n WHERE n.farm = p.farm AND n.report_date = p.report_date + 1)
+"""
+
+PRODUCT_STOCK_TREND_SQL = """
+WITH mv AS (
+  SELECT DISTINCT ON (row_id) * FROM movement_lines WHERE sheet_no IN (2, 3, 4, 6, 8, 11)
+), parts AS (
+  SELECT farm, stamp, product_code,
+         CASE WHEN sheet_no = 4 THEN coalesce(closing_kg, 0) ELSE 0 END AS ps,
+         CASE WHEN sheet_no = 6 THEN coalesce(closing_kg, 0) ELSE 0 END AS cs
+  FROM mv
+  UNION ALL SELECT farm, stamp, product_code, 0, 0 FROM forecast_lines
+), s AS (
+  SELECT substr(stamp, 1, 8) AS d, farm, stamp, product_code, sum(ps) AS ps, sum(cs) AS cs
+  FROM parts WHERE length(stamp) >= 10 AND substr(stamp, 9) BETWEEN '00' AND '24' GROUP BY ALL
+), l AS (
+  SELECT d, farm, product_code, arg_max(ps, stamp) AS ps, arg_max(cs, stamp) AS cs FROM s GROUP BY ALL
+), t AS (
+  SELECT CASE WHEN regexp_full_match(d, '[0-9]{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE) END
+           AS report_date, product_code,
+         CAST(sum(ps) AS DECIMAL(38,3)) AS premium_stock_kg, CAST(sum(cs) AS DECIMAL(38,3)) AS commercial_stock_kg
+  FROM l GROUP BY ALL
+)
+SELECT report_date, product_code, premium_stock_kg, commercial_stock_kg,
+  CAST(premium_stock_kg - lag(premium_stock_kg) OVER (PARTITION BY product_code ORDER BY report_date)
+       AS DECIMAL(38,3)) AS premium_stock_change_kg,
+  CAST(commercial_stock_kg - lag(commercial_stock_kg) OVER (PARTITION BY product_code ORDER BY report_date)
+       AS DECIMAL(38,3)) AS commercial_stock_change_kg
+FROM t WHERE report_date IS NOT NULL
+"""
