@@ -29,8 +29,11 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
 
 
 def join_product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Products with their category name; a null or unknown category drops the product."""
-    cats = categories.select("category_id", "category_name").dropDuplicates(["category_id"])
+    """Products with their category name; a null or unknown category drops the product.
+
+    Category ids are unique in the catalogue, so the join never repeats a product.
+    """
+    cats = categories.select("category_id", "category_name")
     return (products.select("product_code", "product_name", "category_id")
             .join(broadcast_if_small(cats), "category_id", "inner")
             .select("product_code", "product_name", "category_id", "category_name"))

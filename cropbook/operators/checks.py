@@ -137,7 +137,9 @@ SHEET_TOTALS = {
 
 def sheet_total_mismatch(movements: DataFrame) -> DataFrame:
     """Stored lines whose typed total differs from the sum of its parts."""
-    lines = R.count_once(movements.where(F.col("sheet_no").isin(*SHEET_TOTALS)))
+    needed = sorted({c for cols, tot in SHEET_TOTALS.values() for c in (*cols, tot)})
+    lines = R.count_once(movements.where(F.col("sheet_no").isin(*SHEET_TOTALS))
+                         .select("row_id", "sheet_no", "farm", "stamp", "product_code", *needed))
     parts = None
     total = None
     for sheet, (cols, tot) in SHEET_TOTALS.items():

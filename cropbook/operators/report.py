@@ -41,9 +41,15 @@ SUMMARY_SOURCES = {
 SUMMARY_SHEETS = (2, 3, 4, 6, 8, 11)
 
 
-def count_once(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Stored rows sharing a row id are copies of one retried append: keep one."""
-    return df.dropDuplicates([key])
+def count_once(df: DataFrame) -> DataFrame:
+    """Stored rows sharing a row id are copies of one retried append: keep one.
+
+    Copies are identical rows, so removing repeated rows of the projected
+    columns (which include ``row_id``) keeps exactly one per row id; as a
+    hash aggregate on all columns it is partially applied before its shuffle
+    and spreads evenly.
+    """
+    return df.distinct()
 
 
 def filter_day(df: DataFrame, day: str | None) -> DataFrame:

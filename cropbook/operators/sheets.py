@@ -22,7 +22,6 @@ from cropbook import templates as T
 from cropbook.functions import cells as C
 from cropbook.functions import ids, names
 from cropbook.operators.catalog import broadcast_if_small
-from cropbook.operators.partitioning import spread_for_cpu
 
 QTY_TYPE = "decimal(18,3)"
 
@@ -192,7 +191,7 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
     slots = _keep_slots(templates)
     layouts = F.broadcast(layout_table(rows.sparkSession, templates, require_documents))
     known = rows.where(F.col("sheet_name").isin(*T.SHEET_NAMES))
-    lineage = with_lineage(spread_for_cpu(known, "path", "sheet_name", "row_no"), templates)
+    lineage = with_lineage(known, templates)
     joined = lineage.join(layouts, ["version", "sheet_no"], "inner")
     code = C.extract_product_code(C.cell("cells", F.col("code_pos")))
     keep_terms = [F.expr(f"CASE WHEN keep_pos_{i} IS NOT NULL THEN "

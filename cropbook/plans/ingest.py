@@ -178,12 +178,14 @@ def run_from_store(store: FactStore, files: DataFrame, sheet_rows: DataFrame, pr
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 def _run(spark, tables_dir: str, store: FactStore | None = None, **kw) -> IngestRun:
+    from cropbook.operators.partitioning import SHEET_ROW_KEYS, spread_for_cpu
     from cropbook.sources.tables import Tables
     t = Tables(spark, tables_dir)
+    rows = spread_for_cpu(t.sheet_cells, *SHEET_ROW_KEYS)
     if store is None:
-        return IngestRun(t.landing_files, t.sheet_cells, t.file_ledger, t.products,
+        return IngestRun(t.landing_files, rows, t.file_ledger, t.products,
                          t.commercial_products, t.categories, **kw)
-    return run_from_store(store, t.landing_files, t.sheet_cells, t.products,
+    return run_from_store(store, t.landing_files, rows, t.products,
                           t.commercial_products, t.categories, **kw)
 
 

@@ -18,6 +18,7 @@ from cropbook.functions import ids, names
 from cropbook.operators import admission as A
 from cropbook.operators import catalog
 from cropbook.operators import sheets as S
+from cropbook.operators.partitioning import SHEET_ROW_KEYS, spread_for_cpu
 from cropbook.sources.tables import Tables
 
 HARVEST_SHEET = T.SHEET_NAMES[0]
@@ -181,7 +182,8 @@ def _readable_well_named(t: Tables) -> DataFrame:
 
 
 def _rows_of(t: Tables, files: DataFrame) -> DataFrame:
-    return t.sheet_cells.join(files.select("path"), "path", "left_semi")
+    rows = spread_for_cpu(t.sheet_cells, *SHEET_ROW_KEYS)
+    return rows.join(files.select("path"), "path", "left_semi")
 
 
 def attach_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
