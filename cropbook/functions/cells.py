@@ -79,6 +79,14 @@ def quantity_sql(arg: str) -> str:
             f"AS {QTY}) END, CAST(0 AS {QTY}))")
 
 
+def quantity_compat_sql(arg: str) -> str:
+    """``parse_quantity_compat`` as Spark SQL text over the SQL expression ``arg``."""
+    number = NUMBER_PATTERN.replace("\\", "\\\\")
+    piece = f"trim(substr({arg}, 1, instr(trim({arg}), '.') + 3))"
+    return (f"coalesce(CASE WHEN {piece} RLIKE '{number}' THEN try_cast(try_cast({piece} AS {WIDE}) "
+            f"AS {QTY}) END, CAST(0 AS {QTY}))")
+
+
 def parse_quantity_compat(text: Column | str) -> Column:
     """The historical parse: keep the first d + 3 characters, d being the 1-based
     position of the first '.' in the trimmed text (0 without one), and read that

@@ -143,11 +143,11 @@ def _sql_literal(value, ty: str) -> str:
 _ASCII_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
 
-def _column_expr(name: str, kind: str) -> Column:
+def _column_expr(name: str, kind: str, compat: bool = False) -> Column:
     """One typed output column as a single SQL expression (cheap to construct)."""
     value = f"get(cells, pos_{name})"
     if kind == "qty":
-        body = C.quantity_sql(value)
+        body = C.quantity_compat_sql(value) if compat else C.quantity_sql(value)
     elif kind == "text":
         body = value
     elif kind == "trimmed":
@@ -171,7 +171,8 @@ def with_lineage(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_
 
 
 def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
-                     require_documents: bool = False, tests_only: bool = False) -> DataFrame:
+                     require_documents: bool = False, tests_only: bool = False,
+                     compat: bool = False) -> DataFrame:
     """Typed rows of every known sheet, with the load tests as flags.
 
     The layout table is broadcast (one row per layout) and joined on
@@ -186,16 +187,22 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
     The keep sum is computed from the cells themselves, not from the typed
     columns, so a later filter on it stays a small expression for the
     optimizer.
+
+    ``compat`` reproduces the historical loader: cells are re-split on every
+    comma and quantities are read by the historical text slicing.
     """
     kinds = _field_kinds(templates)
     slots = _keep_slots(templates)
     layouts = F.broadcast(layout_table(rows.sparkSession, templates, require_documents))
     known = rows.where(F.col("sheet_name").isin(*T.SHEET_NAMES))
+    if compat:
+        known = known.withColumn("cells", C.normalize_cells("cells"))
+    qsql = C.quantity_compat_sql if compat else C.quantity_sql
     lineage = with_lineage(known, templates)
     joined = lineage.join(layouts, ["version", "sheet_no"], "inner")
     code = C.extract_product_code(C.cell("cells", F.col("code_pos")))
     keep_terms = [F.expr(f"CASE WHEN keep_pos_{i} IS NOT NULL THEN "
-                         f"{C.quantity_sql(f'get(cells, keep_pos_{i})')} * keep_w_{i} ELSE 0 END")
+                         f"{qsql(f'get(cells, keep_pos_{i})')} * keep_w_{i} ELSE 0 END")
                   for i in range(slots)]
     keep_terms += [C.utf8_length(C.cell("cells", F.col("bytes_pos_1"))),
                    C.utf8_length(C.cell("cells", F.col("bytes_pos_2")))]
@@ -208,8 +215,9 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
                     else document.when(F.col("document_field") == n, cell_n))
     document_ok = (F.col("document_field").isNull()
                    | F.coalesce(F.length(document) > 0, F.lit(False))) if docs else F.lit(True)
-    code_ok = F.when(F.col("code_rule") == "numeric", C.is_numeric_code(code)).otherwise(
-        ~C.is_header_code(code))
+    code_ok = (F.when(F.col("code_rule") == "numeric", C.is_numeric_code(code))
+               .when(F.col("code_rule") == "nonempty", F.coalesce(code != "", F.lit(False)))
+               .otherwise(~C.is_header_code(code)))
     tested = joined.select(
         *lineage.columns, "code_pos", "width", "catalogue", "target", "derive_closing",
         *[F.col(f"pos_{n}") for n in kinds], *[F.col(f"has_{n}") for n in kinds],
@@ -221,16 +229,17 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
         "keep_ok", F.coalesce(F.col("keep_sum") > 0, F.lit(False)) & F.col("document_ok")).drop("document_ok")
     if tests_only:
         return tested.drop(*[f"pos_{n}" for n in kinds], *[f"has_{n}" for n in kinds])
-    return typed_columns(tested, templates)
+    return typed_columns(tested, templates, compat)
 
 
-def typed_columns(tested: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES) -> DataFrame:
+def typed_columns(tested: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
+                  compat: bool = False) -> DataFrame:
     """Add one typed column per layout field to rows from ``parse_sheet_rows``."""
     kinds = _field_kinds(templates)
     base = [c for c in tested.columns if not c.startswith(("pos_", "has_"))]
-    projected = tested.select(*base, *[_column_expr(n, k).cast(_TYPES[k]).alias(n)
+    projected = tested.select(*base, *[_column_expr(n, k, compat).cast(_TYPES[k]).alias(n)
                                        for n, k in kinds.items()])
-    if "closing_kg" in kinds:
+    if any(name == "closing_kg" for _, s in _layouts(templates) for name, _ in s.derived):
         parts = (F.col("opening_kg") + F.col("local_in_kg") + F.col("transfer_in_kg")
                  - F.col("out_kg") - F.col("expired_kg"))
         projected = projected.withColumn(

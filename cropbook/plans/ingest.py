@@ -51,6 +51,7 @@ class IngestRun:
     categories: DataFrame
     templates: tuple = T.DEFAULT_TEMPLATES
     require_documents: bool = False
+    compat: bool = False
     _persisted: list = field(default_factory=list)
 
     @cached_property
@@ -65,7 +66,8 @@ class IngestRun:
     @cached_property
     def parsed(self) -> DataFrame:
         rows = self.sheet_rows.join(self.to_load.select("path"), "path", "left_semi")
-        parsed = S.parse_sheet_rows(rows, self.templates, self.require_documents)
+        parsed = S.parse_sheet_rows(rows, self.templates, self.require_documents,
+                                    compat=self.compat)
         return parsed
 
     @cached_property

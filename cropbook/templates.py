@@ -244,3 +244,36 @@ HARVEST_COLUMNS = (
     "plot", "harvest_date", "harvest_date_text", "picker", "harvest_kg", "residue_kg",
     "production_order_no", "area",
 )
+
+
+def _v1_sheet(s: SheetLayout) -> SheetLayout | None:
+    """The first form: 13 sheets; sheets 2-12 skip only rows with an empty code."""
+    if s.sheet_no == 13:
+        return None
+    if s.sheet_no == 1:
+        return SheetLayout(1, 1, 10,
+                           (Field("plot", "trimmed", 5), Field("harvest_date_text", "trimmed", 6),
+                            Field("picker", "trimmed", 7), _q("harvest_kg", 8), _q("residue_kg", 9)),
+                           ("harvest_kg", "residue_kg"), PRODUCTS, HARVEST)
+    if s.sheet_no == 14:
+        return TEMPLATE_V2.sheet(14)
+    if s.sheet_no in (5, 7):
+        layout = SheetLayout(s.sheet_no, 1, 6, (_q("transfer_in_kg", 4), _t("origin", 5)),
+                             ("transfer_in_kg",), PRODUCTS, MOVEMENTS)
+    elif s.sheet_no == 9:
+        layout = SheetLayout(9, 1, 10,
+                             (_q("vip_kg", 4), _t("vip_buyer", 5), _q("catering_kg", 6),
+                              _t("catering_buyer", 7), _q("gift_kg", 8), _t("gift_buyer", 9)),
+                             ("vip_kg", "catering_kg", "gift_kg"), PRODUCTS, MOVEMENTS)
+    elif s.sheet_no in (10, 12):
+        layout = SheetLayout(s.sheet_no, 1, 6, (_q("transfer_out_kg", 4), _t("destination", 5)),
+                             ("transfer_out_kg",), PRODUCTS, MOVEMENTS)
+    else:
+        layout = TEMPLATE_V2.sheet(s.sheet_no)
+    return SheetLayout(layout.sheet_no, layout.code_pos, layout.width, layout.fields,
+                       layout.keep_columns, PRODUCTS, layout.target, layout.keep_bytes,
+                       "nonempty", layout.derived, None, False)
+
+
+# The first form (13 sheets, weekly forecast).  Files carry no version mark, so callers pass ``(TEMPLATE_V1,)`` for workbooks they know are v1.
+TEMPLATE_V1 = Template("v1", "", tuple(x for x in (_v1_sheet(s) for s in _V3_SHEETS) if x))

@@ -103,3 +103,50 @@ def test_rejects_and_counts(run):
     (res,) = run.results().collect()
     assert (res.stamp, res.farm, res.harvest_rows, res.movement_rows, res.forecast_rows,
             res.rejected_rows) == ("2016041521", "北京", 2, 9, 1, 4)
+
+
+V1_PATH = "file:/landing/20150315/drop-1/北京农场2015031508每日采收表.xls"
+V1_WIDTH = {1: 10, 2: 7, 5: 6, 11: 6, 14: 15}
+V1_ROWS = [
+    (1, {1: "1001.0", 5: " A1 ", 6: "3月15日", 7: " 张三 ", 8: "12.5"}),
+    (2, {0: "品名代码", 3: "5.0"}),
+    (5, {1: "1001", 4: "2.0", 5: "上海"}),
+    (11, {0: "1002", 5: "3.0"}),
+    (14, {0: "1003", 3: "1.0", 14: "2.0"}),
+]
+
+
+def _run_for(spark, run, path, width, rows, **kw):
+    counters, out = {}, []
+    for sheet, cells in rows:
+        n = counters.get(sheet, 0)
+        counters[sheet] = n + 1
+        out.append((path, T.SHEET_NAMES[sheet - 1], n, [cells.get(i, "") for i in range(width[sheet])], None))
+    sheet_rows = spark.createDataFrame(out, "path string, sheet_name string, row_no int, "
+                                            "cells array<string>, error string")
+    files = spark.createDataFrame([(path, None, 1)], "path string, modified_at timestamp, size_bytes bigint")
+    return IngestRun(files, sheet_rows, run.ledger, run.products, run.commercial_products,
+                     run.categories, **kw)
+
+
+def test_first_form_template(spark, run):
+    v1 = _run_for(spark, run, V1_PATH, V1_WIDTH, V1_ROWS, templates=(T.TEMPLATE_V1,))
+    facts = {r.sheet_no: r for r in v1.facts.collect()}
+    assert (facts[1].plot, facts[1].harvest_date_text, facts[1].picker, facts[1].harvest_kg) == (
+        "A1", "3月15日", "张三", Decimal("12.500"))
+    assert (facts[5].transfer_in_kg, facts[5].origin) == (Decimal("2.000"), "上海")
+    assert facts[11].product_code == "1002"
+    assert (facts[14].day1_kg, facts[14].month3_kg) == (Decimal("1.000"), Decimal("2.000"))
+    rejects = [(r.sheet_name, r.reason) for r in v1.load_rejects.collect()]
+    assert rejects == [(T.SHEET_NAMES[1], "unknown product")]
+
+
+def test_compat_switch_reproduces_historical_parsing(spark, run):
+    rows = [(10, {1: "1001", 4: "2.0", 5: "a,b", 6: "T1"}), (2, {0: "1001", 3: "12345"})]
+    width = {10: 7, 2: 7}
+    compat = _run_for(spark, run, PATH, width, rows, compat=True)
+    facts = {r.sheet_no: r for r in compat.facts.collect()}
+    assert (facts[10].destination, facts[10].transfer_no) == ("a", "b")
+    assert facts[2].premium1_kg == Decimal("123.000")
+    plain = {r.sheet_no: r for r in _run_for(spark, run, PATH, width, rows).facts.collect()}
+    assert (plain[10].destination, plain[2].premium1_kg) == ("a,b", Decimal("12345.000"))
