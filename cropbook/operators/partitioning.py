@@ -18,7 +18,16 @@ def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
     deterministic, so a lost partition is rebuilt with the same rows, and a
     single file holding many rows is spread as well.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if not needs_spreading(df):
         return df
-    return df.repartition(target, *keys)
+    return spread(df, *keys)
+
+
+def needs_spreading(scan: DataFrame) -> bool:
+    """True when a table scan yields fewer partitions than the cluster has cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition over the cluster's parallelism on the given keys."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cropbook import templates as T
 from cropbook.operators import admission as A
 from cropbook.operators import sheets as S
+from cropbook.operators.partitioning import SHEET_ROW_KEYS, needs_spreading, spread
 from cropbook.plans.store import FactStore
 
 HARVEST_STORED = ("row_id", "file_id", "stamp", "farm", "product_code", "sheet", "plot",
@@ -52,6 +53,7 @@ class IngestRun:
     templates: tuple = T.DEFAULT_TEMPLATES
     require_documents: bool = False
     compat: bool = False
+    spread_rows: bool = False
     _persisted: list = field(default_factory=list)
 
     @cached_property
@@ -65,16 +67,28 @@ class IngestRun:
 
     @cached_property
     def parsed(self) -> DataFrame:
+        """Typed rows of the files this run loads.
+
+        With ``spread_rows`` (``sheet_rows`` being a plain table scan), rows
+        that arrive in fewer partitions than there are cores are hash-spread
+        before parsing, which is CPU-heavy.
+        """
         rows = self.sheet_rows.join(self.to_load.select("path"), "path", "left_semi")
+        if self.spread_rows and needs_spreading(self.sheet_rows):
+            rows = spread(rows, *SHEET_ROW_KEYS)
         parsed = S.parse_sheet_rows(rows, self.templates, self.require_documents,
                                     compat=self.compat)
         return parsed
 
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """One row per catalogue code: which catalogues hold it, and its names."""
+        return S.product_lookup(self.products, self.commercial_products, self.categories)
+
     @cached_property
     def checked(self) -> DataFrame:
         candidates = self.parsed.where(F.col("width_ok") & F.col("code_ok") & F.col("keep_ok"))
-        lookup = S.product_lookup(self.products, self.commercial_products, self.categories)
-        return S.check_catalogues(candidates, lookup)
+        return S.check_catalogues(candidates, self.lookup)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -140,7 +154,7 @@ class IngestRun:
         Persisted blocks lost with an executor are recomputed from the inputs,
         which gives the same rows: ids and parses are deterministic.
         """
-        for df in (self.to_load, self.parsed):
+        for df in (self.to_load, self.parsed, self.lookup):
             df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)
         return self
@@ -180,14 +194,13 @@ def run_from_store(store: FactStore, files: DataFrame, sheet_rows: DataFrame, pr
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 def _run(spark, tables_dir: str, store: FactStore | None = None, **kw) -> IngestRun:
-    from cropbook.operators.partitioning import SHEET_ROW_KEYS, spread_for_cpu
     from cropbook.sources.tables import Tables
     t = Tables(spark, tables_dir)
-    rows = spread_for_cpu(t.sheet_cells, *SHEET_ROW_KEYS)
+    kw.setdefault("spread_rows", True)
     if store is None:
-        return IngestRun(t.landing_files, rows, t.file_ledger, t.products,
+        return IngestRun(t.landing_files, t.sheet_cells, t.file_ledger, t.products,
                          t.commercial_products, t.categories, **kw)
-    return run_from_store(store, t.landing_files, rows, t.products,
+    return run_from_store(store, t.landing_files, t.sheet_cells, t.products,
                           t.commercial_products, t.categories, **kw)
 
 
