@@ -40,18 +40,15 @@ def build_session(master: str | None = None, app_name: str = "cropbook",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach.  When it
-    is unset (a laptop or a test run), a fresh local folder is created and set
-    on this session, so later calls agree.
+    On a cluster this must be set to a folder every executor can reach.  When
+    neither the setting nor the context's checkpoint folder is set (a laptop
+    or a test run), a fresh local folder becomes the context's checkpoint
+    folder, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cropbook-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="cropbook-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

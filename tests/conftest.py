@@ -19,8 +19,8 @@ def spark():
     session = build_session("local[4]", app_name="cropbook-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cropbook-test-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cropbook-test-ckpt-"))
     yield session
     session.stop()
 
