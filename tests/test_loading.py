@@ -46,3 +46,14 @@ def test_loading_jobs_match_reference_sql(spark, sf001, name, job, sql):
 def test_loading_jobs_on_odd_tables(spark, odd, name):
     job, sql = next((j, s) for n, j, s in CASES if n == name)
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_row_ids_are_stable_and_distinct(spark, sf001):
+    first = L.make_row_id(spark, sf001)
+    second = L.make_row_id(spark, sf001)
+    n = first.count()
+    assert first.select("row_id").distinct().count() == n
+    assert first.select("path", "sheet_name", "row_no").distinct().count() == n
+    joined = first.join(second, ["path", "sheet_name", "row_no"])
+    assert joined.where(first.row_id != second.row_id).count() == 0
+    assert joined.count() == n
