@@ -24,10 +24,21 @@ def list_landing(files: DataFrame) -> DataFrame:
                         "modified_at", "size_bytes")
 
 
-def loaded_names(ledger: DataFrame) -> DataFrame:
-    """Distinct lower-cased names of loaded files (partially aggregated before the shuffle)."""
-    return (ledger.select(F.lower("file_name").alias("_name_key"))
-            .where(F.col("_name_key").isNotNull()).distinct())
+def loaded_names(ledger: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Distinct lower-cased names of loaded files.
+
+    With ``candidates`` (a frame with ``_name_key``, the names of one run's
+    landing files), only ledger names among them are kept: the ledger grows
+    with every run, so it is filtered by a semi join against the run's names
+    (broadcast when their estimated size is small) before anything is
+    de-duplicated or shuffled.
+    """
+    names_ = (ledger.select(F.lower("file_name").alias("_name_key"))
+              .where(F.col("_name_key").isNotNull()))
+    if candidates is not None:
+        keys = candidates.select("_name_key").where(F.col("_name_key").isNotNull()).distinct()
+        names_ = names_.join(broadcast_if_small(keys), "_name_key", "left_semi")
+    return names_.distinct()
 
 
 def classify_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -37,7 +48,10 @@ def classify_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     type' (no '每日采收表'), 'bad stamp', 'already loaded' (name equal to a
     ledger name ignoring case), else 'accepted'.  Adds file_name, stamp, farm.
     """
-    seen = loaded_names(ledger).withColumn("_loaded", F.lit(True))
+    keyed = (files
+             .withColumn("file_name", names.file_name_of("path"))
+             .withColumn("_name_key", F.lower("file_name")))
+    seen = loaded_names(ledger, keyed).withColumn("_loaded", F.lit(True))
     name = F.col("file_name")
     stamp = F.col("stamp")
     status = (F.when(~name.endswith(REPORT_EXTENSION), F.lit("wrong extension"))
@@ -45,11 +59,9 @@ def classify_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
               .when(~names.is_valid_stamp(stamp), F.lit("bad stamp"))
               .when(F.col("_loaded"), F.lit(ALREADY_LOADED))
               .otherwise(F.lit(ACCEPTED)))
-    return (files
-            .withColumn("file_name", names.file_name_of("path"))
+    return (keyed
             .withColumn("stamp", names.parse_file_stamp(F.col("file_name")))
             .withColumn("farm", names.parse_farm(F.col("file_name")))
-            .withColumn("_name_key", F.lower("file_name"))
             .join(seen, "_name_key", "left")
             .withColumn("status", status)
             .drop("_name_key", "_loaded"))
@@ -61,9 +73,9 @@ def well_named(classified: DataFrame) -> DataFrame:
 
 def anti_join_loaded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Landing files whose name differs, ignoring case, from every ledger name."""
-    return (files.select("path", names.file_name_of("path").alias("file_name"))
-            .withColumn("_name_key", F.lower("file_name"))
-            .join(loaded_names(ledger), "_name_key", "left_anti")
+    keyed = (files.select("path", names.file_name_of("path").alias("file_name"))
+             .withColumn("_name_key", F.lower("file_name")))
+    return (keyed.join(loaded_names(ledger, keyed), "_name_key", "left_anti")
             .drop("_name_key"))
 
 
