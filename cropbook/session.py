@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cropbook",
@@ -40,22 +39,35 @@ def build_session(master: str | None = None, app_name: str = "cropbook",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach.  When
-    neither the setting nor the context's checkpoint folder is set (a laptop
-    or a test run), a fresh local folder becomes the context's checkpoint
-    folder, so later calls agree.
+    On a cluster this must be set to a folder every executor can reach; without
+    it this raises an error, because a folder on the driver's disk would hide
+    rows from the executors.  A session with a local master gets a fresh local
+    folder, which becomes the context's checkpoint folder, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cropbook-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cropbook-checkpoints-"))
+        root = context.getCheckpointDir()
     return root
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run's output."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/cropbook-{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/cropbook-{purpose}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def store_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a new folder that all executors share and read them back.
+
+    This cuts the lineage: later steps reread the files instead of repeating
+    the work, also after an executor is lost.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
