@@ -28,7 +28,9 @@ SURROUNDINGS = 2 * SIDE + 8
 #: A byte that UTF-8 never uses, where a text begins or ends.
 OUTSIDE = b"\xff"
 STEP = 1 << 20
-SHARD = 256
+#: Short texts that are hashed together; their arrays stay in the processor's cache.
+TEXTS = 32
+SHARD = 128
 SHARDS = 4
 #: Surroundings of one anchor that are merged in one task; more are counted by hash.
 LARGEST_GROUP = 20_000
@@ -78,8 +80,8 @@ def find_anchors(texts: list[bytes]) -> Iterator[tuple]:
     Bit k of ``passages`` says that the passage starting k bytes before the anchor lies within the text.
     """
     short = [i for i, t in enumerate(texts) if PASSAGE <= len(t) <= STEP]
-    for k in range(0, len(short), 256):
-        chosen = short[k:k + 256]
+    for k in range(0, len(short), TEXTS):
+        chosen = short[k:k + TEXTS]
         yield from _anchors_of([(i, texts[i], 0, len(texts[i]) - PASSAGE + 1, 0, len(texts[i])) for i in chosen])
     for i, text in enumerate(texts):
         seen = np.zeros(0, "i8")
@@ -143,14 +145,20 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def shard_transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort all rotations of a shard's strings: the sorted order, the transform and its last-to-first steps."""
     count, size = strings.shape
-    rank, step = strings.astype("i8"), 1
-    while step < size:
-        pairs = rank * (count * size + 256) + np.roll(rank, -step, 1)
-        rank = np.unique(pairs, return_inverse=True)[1].reshape(count, size)
+    rank, step = np.zeros((count, size), "u8"), 8
+    for i in range(step):
+        rank = rank << np.uint64(8) | np.roll(strings, -i, 1)
+    while True:
+        order = np.argsort(rank, axis=None)
+        ranked = rank.ravel()[order]
+        place = np.empty(len(order), "i8")
+        place[order] = np.concatenate([np.zeros(1, "i8"), np.cumsum(ranked[1:] != ranked[:-1])])
+        if step >= size or place.max() == len(place) - 1:
+            break
+        rank = place.reshape(count, size)
+        rank = rank * len(place) + np.roll(rank, -step, 1)
         step *= 2
-    order = np.argsort(rank.ravel(), kind="stable")
     before = order - 1 + size * (order % size == 0)
-    place = np.empty_like(order)
     place[order] = np.arange(len(order))
     return order, strings.ravel()[before], place[before]
 
@@ -159,24 +167,28 @@ def repeated_places(strings: np.ndarray) -> np.ndarray:
     """Per string, a bit for every passage start whose passage another string also holds.
 
     Each shard's transform is sorted alone.  The interleave of all shards starts as
-    one after the other; each refinement deals the rows out by the symbol before them
-    and so sorts by one symbol more.  Rows part into blocks where their
+    one after the other; each refinement deals the rows out by the two symbols
+    before them and so sorts by two symbols more.  Rows part into blocks where their
     prefixes first differ; after as many steps as a passage has symbols, a block
     of several rows is a repeated passage.
     """
     count, size = strings.shape
     shards = [shard_transform(strings[i:i + SHARD]) for i in range(0, count, SHARD)]
     starts = np.cumsum([0] + [len(s[0]) for s in shards[:-1]])
-    source = np.concatenate([s[0] + b for s, b in zip(shards, starts)]).astype("i4")
-    symbols = np.concatenate([s[1] for s in shards])
-    steps = np.concatenate([s[2] + b for s, b in zip(shards, starts)]).astype("i4")
-    interleave, block = np.arange(len(source), dtype="i4"), np.zeros(len(source), "i4")
-    for _ in range(SIDE + 8):
-        symbol = symbols[interleave]
+    source = np.concatenate([s[0] + b for s, b in zip(shards, starts)])
+    symbols = np.concatenate([s[1] for s in shards]).astype("u2")
+    steps = np.concatenate([s[2] + b for s, b in zip(shards, starts)])
+    pairs, two_steps = symbols[steps] << 8 | symbols, steps[steps]
+    interleave, block = np.arange(len(source)), np.zeros(len(source), "i4")
+    depth = 0
+    while depth < SIDE + 8:
+        single = (SIDE + 8 - depth) % 2
+        symbol = (symbols if single else pairs)[interleave]
         order = np.argsort(symbol, kind="stable")
-        symbol, block, interleave = symbol[order], block[order], steps[interleave[order]]
+        symbol, block, interleave = symbol[order], block[order], (steps if single else two_steps)[interleave[order]]
         new = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         block = np.concatenate([np.zeros(1, "i4"), np.cumsum(new, dtype="i4")])
+        depth += 2 - single
     found = source[interleave[np.bincount(block)[block] > 1]]
     string, offset = found // size, found % size
     passage = offset <= SIDE
@@ -229,9 +241,10 @@ def _join_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
         spans = []
-        for found in batch["found"].to_pylist():
-            at = np.array([f["at"] for f in found], "i8")
-            places = np.array([f["places"] for f in found], "i8")
+        ends = batch["found"].offsets.to_numpy()
+        all_at, all_places = (c.to_numpy() for c in batch["found"].values.flatten())
+        for first, end in zip(ends, ends[1:]):
+            at, places = all_at[first:end], all_places[first:end]
             row, bit = np.nonzero((places[:, None] >> bits) & 1)
             starts = np.unique(at[row] - bit)
             gaps = np.flatnonzero(np.diff(starts) > PASSAGE)
