@@ -101,12 +101,11 @@ def fit_model(features: list[np.ndarray], toxic: np.ndarray, swapped: list[np.nd
     y = np.asarray(toxic, "f8")
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 0.0 if not len(y) else 6.0 * (2 * y[0] - 1))
-    flat = np.concatenate(features).astype("i8")
-    sizes = np.array([len(f) for f in features])
-    rows = np.repeat(np.arange(len(y)), sizes)
-    toxic_share = np.bincount(flat, y[rows], FEATURES) / y.sum()
-    other_share = np.bincount(flat, 1 - y[rows], FEATURES) / (len(y) - y.sum())
-    used = np.flatnonzero((toxic_share > 2 * other_share) & (np.bincount(flat, minlength=FEATURES) >= 3))
+    counts = np.zeros((2, FEATURES), "i4")
+    for found, label in zip(features, y):
+        counts[int(label), found] += 1
+    toxic_share, other_share = counts[1] / y.sum(), counts[0] / (len(y) - y.sum())
+    used = np.flatnonzero((toxic_share > 2 * other_share) & (counts.sum(0) >= 3))
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
 
@@ -157,8 +156,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", features("text").alias("f")).select("doc_id", "toxic", "f.*")
-            .toPandas().sort_values("doc_id", kind="stable"))
-    return fit_model(list(rows["own"]), rows["toxic"].to_numpy(), list(rows["swapped"]))
+            .toArrow().sort_by("doc_id"))
+    as_arrays = lambda name: [x.values.to_numpy() if x.is_valid else None for x in rows[name]]
+    return fit_model(as_arrays("own"), rows["toxic"].to_numpy(), as_arrays("swapped"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
