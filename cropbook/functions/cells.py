@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\r\x0b\x0c"
 
 # A plain decimal number with an optional exponent: sign, digits, point, digits.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same without an exponent; such text is truncated by cutting digits.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 QTY = "decimal(18,3)"
 WIDE = "decimal(38,20)"
@@ -43,7 +43,7 @@ def is_header_code(code: Column | str) -> Column:
 
 def is_numeric_code(code: Column | str) -> Column:
     """True when the code, without surrounding spaces, is a signed ASCII integer."""
-    return F.coalesce(F.trim(_col(code)).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(F.trim(_col(code)).rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
 
 def parse_quantity(text: Column | str) -> Column:

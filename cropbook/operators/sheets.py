@@ -222,7 +222,7 @@ def parse_sheet_rows(rows: DataFrame, templates: tuple[T.Template, ...] = T.DEFA
         *lineage.columns, "code_pos", "width", "catalogue", "target", "derive_closing",
         *[F.col(f"pos_{n}") for n in kinds], *[F.col(f"has_{n}") for n in kinds],
         code.alias("product_code"),
-        F.coalesce(F.size("cells") >= F.col("width"), F.lit(False)).alias("width_ok"),
+        (F.col("cells").isNull() | (F.size("cells") >= F.col("width"))).alias("width_ok"),
         code_ok.alias("code_ok"),
         keep_sum.alias("keep_sum"), document_ok.alias("document_ok"))
     tested = tested.withColumn(
@@ -243,7 +243,7 @@ def typed_columns(tested: DataFrame, templates: tuple[T.Template, ...] = T.DEFAU
         parts = (F.col("opening_kg") + F.col("local_in_kg") + F.col("transfer_in_kg")
                  - F.col("out_kg") - F.col("expired_kg"))
         projected = projected.withColumn(
-            "closing_kg", F.when(F.col("derive_closing"), parts.cast(QTY_TYPE))
+            "closing_kg", F.when(F.col("derive_closing"), F.coalesce(parts.try_cast(QTY_TYPE), F.lit(0).cast(QTY_TYPE)))
             .otherwise(F.col("closing_kg")))
     return projected.drop("derive_closing")
 
@@ -258,14 +258,15 @@ def product_lookup(products: DataFrame, commercial_products: DataFrame,
     ``named`` is true when the code is a product whose category exists; the
     names come from that entry (the first by code if a catalogue repeats one).
     """
-    cats = categories.select("category_id", "category_name").dropDuplicates(["category_id"])
+    cats = (categories.select("category_id", "category_name", F.lit(True).alias("has_category"))
+            .dropDuplicates(["category_id"]))
     prods = (products.select("product_code", "product_name", "category_id")
              .where(F.col("product_code").isNotNull())
              .dropDuplicates(["product_code"])
-             .join(F.broadcast(cats), "category_id", "left")
+             .join(broadcast_if_small(cats), "category_id", "left")
              .select("product_code", F.lit(True).alias("in_products"),
-                     F.col("category_name").isNotNull().alias("named"),
-                     F.when(F.col("category_name").isNotNull(), F.col("product_name")).alias("product_name"),
+                     F.col("has_category").isNotNull().alias("named"),
+                     F.when(F.col("has_category"), F.col("product_name")).alias("product_name"),
                      "category_name"))
     comm = (commercial_products.select("product_code").where(F.col("product_code").isNotNull())
             .distinct().withColumn("in_commercial", F.lit(True)))
@@ -286,25 +287,6 @@ def check_catalogues(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.withColumn("known", F.coalesce(known, F.lit(False)))
 
 
-def load_sheets(rows: DataFrame, products: DataFrame, commercial_products: DataFrame,
-                categories: DataFrame, templates: tuple[T.Template, ...] = T.DEFAULT_TEMPLATES,
-                require_documents: bool = False) -> DataFrame:
-    """Every row that passes width, code and keep tests, typed, with ``known`` set.
-
-    Known rows are facts; unknown ones are 'unknown product' rejects.  The
-    forecast's product and category names are filled for named codes.
-    """
-    tested = parse_sheet_rows(rows, templates, require_documents, tests_only=False)
-    return checked_candidates(tested, products, commercial_products, categories)
-
-
-def checked_candidates(parsed: DataFrame, products: DataFrame, commercial_products: DataFrame,
-                       categories: DataFrame) -> DataFrame:
-    candidates = parsed.where(F.col("width_ok") & F.col("code_ok") & F.col("keep_ok"))
-    lookup = product_lookup(products, commercial_products, categories)
-    return check_catalogues(candidates, lookup)
-
-
 def narrow_sheets(parsed: DataFrame) -> DataFrame:
     """One row per (file, known sheet) too narrow for its layout."""
     return (parsed.where(~F.col("width_ok"))

@@ -83,11 +83,16 @@ def format_report_quantities(spark: SparkSession, tables_dir: str, day: str = DE
     return rows.select("product_code", *[format_quantity(m).alias(m) for m in R.REPORT_MEASURES])
 
 
+def _is_one_day(day: str | None) -> bool:
+    """False for a day of only dashes, which stands for all stamps as one report."""
+    return day is not None and R.day_bounds(day) is not None
+
+
 def _day_measures(t: Tables, day: str):
-    harvest = R.harvest_side(R.filter_day(t.harvest_lines, day)).drop(R.DAY)
+    harvest = R.harvest_side(R.filter_day(t.harvest_lines, day), _is_one_day(day)).drop(R.DAY)
     summary = R.build_submission_summary(R.filter_day(t.movement_lines, day),
                                          R.filter_day(t.forecast_lines, day))
-    stock = R.summary_side(summary).drop(R.DAY)
+    stock = R.summary_side(summary, _is_one_day(day)).drop(R.DAY)
     return harvest, stock
 
 
@@ -121,14 +126,14 @@ def sum_harvest_per_submission(spark: SparkSession, tables_dir: str) -> DataFram
 def latest_per_farm_product(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Each farm's newest harvest figure per product within one day."""
     per_sub = R.sum_harvest_per_submission(R.filter_day(Tables(spark, tables_dir).harvest_lines, day))
-    return R.latest_per_farm_product(per_sub, ("harvest_kg",)).select(
+    return R.latest_per_farm_product(per_sub, ("harvest_kg",), _is_one_day(day)).select(
         "farm", "product_code", "stamp", "harvest_kg")
 
 
 def sum_harvest_by_product(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Every farm's latest harvest of the day, summed per product."""
     t = Tables(spark, tables_dir)
-    return R.harvest_side(R.filter_day(t.harvest_lines, day)).select("product_code", "harvest_kg")
+    return R.harvest_side(R.filter_day(t.harvest_lines, day), _is_one_day(day)).select("product_code", "harvest_kg")
 
 
 def build_submission_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,5 +195,5 @@ def rebuild_daily_reports(spark: SparkSession, tables_dir: str, output: str | No
     reports = all_daily_reports(spark, tables_dir)
     (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(output))
-    stored = spark.read.parquet(output)
+    stored = spark.read.schema(reports.schema).parquet(output)
     return stored.select("report_date", *REPORT_COLUMNS)

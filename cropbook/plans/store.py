@@ -27,6 +27,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropbook.functions.names import stamp_to_date
 from cropbook.operators.catalog import broadcast_if_small
@@ -55,18 +56,21 @@ class FactStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
+        self._schemas: dict[str, StructType] = {}
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _appended(self, name: str) -> DataFrame | None:
+        """Rows that runs have appended; none if every run so far had none for this table."""
         loc = self.location(name)
-        if not path_exists(self.spark, loc):
-            return None
         try:
-            return self.spark.read.parquet(loc)
-        except AnalysisException:
-            return None
+            if path_exists(self.spark, loc):
+                return self.spark.read.parquet(loc)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return self.spark.createDataFrame([], self._schemas[name]) if name in self._schemas else None
 
     def published_batches(self) -> DataFrame | None:
         ledger = self._appended(LEDGER)
@@ -121,9 +125,11 @@ class FactStore:
         return batch_id
 
     def _write(self, name: str, df: DataFrame, batch_id: str) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id))
-         .withColumn("report_date", stamp_to_date("stamp"))
-         .write.mode("append").partitionBy("report_date").parquet(self.location(name)))
+        rows = df.withColumn("batch_id", F.lit(batch_id)).withColumn("report_date", stamp_to_date("stamp"))
+        self._schemas[name] = rows.schema
+        # Few files per day: small days share a task, and a large day is split.
+        rows.hint("rebalance", F.col("report_date")).write.mode("append").partitionBy("report_date").parquet(
+            self.location(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition: str = "report_date") -> None:
         """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""

@@ -150,3 +150,21 @@ def test_compat_switch_reproduces_historical_parsing(spark, run):
     assert facts[2].premium1_kg == Decimal("123.000")
     plain = {r.sheet_no: r for r in _run_for(spark, run, PATH, width, rows).facts.collect()}
     assert (plain[10].destination, plain[2].premium1_kg) == ("a,b", Decimal("12345.000"))
+
+
+def test_a_number_before_a_line_break_is_no_quantity(spark):
+    from cropbook.functions import cells as C
+    df = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    got = df.select(C.parse_quantity("t").alias("q"), C.is_numeric_code("t").alias("n"),
+                    F.expr(C.quantity_sql("t")).alias("s")).collect()
+    assert [(int(r.q), r.n, int(r.s)) for r in got] == [(0, False, 0), (12, True, 12)]
+
+
+def test_a_category_without_a_name_still_counts(spark):
+    from cropbook.operators.sheets import product_lookup
+    products = spark.createDataFrame([("1001", "kale", 1), ("1002", "leek", 9)],
+                                     "product_code string, product_name string, category_id int")
+    categories = spark.createDataFrame([(1, None)], "category_id int, category_name string")
+    named = {r.product_code: r.named for r in
+             product_lookup(products, products.select("product_code").limit(0), categories).collect()}
+    assert named == {"1001": True, "1002": False}
