@@ -115,31 +115,38 @@ def _anchors_of(parts: list[tuple]) -> Iterator[tuple]:
         begin += len(part)
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            rows = part["row"].to_numpy()
-            for number, at, *hashes in find_anchors(part["text"].to_pylist()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), rows[number])), pa.array(at.astype("i4")),
-                     *(pa.array(h.view("i8")) for h in hashes)], ["row", "at", "anchor", "around", "passages"])
+def _anchor_rows(columns: list[str]):
+    """The named columns of all anchors, a batch for some hundred texts."""
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = part["row"].to_numpy()
+                found = [(np.full(len(at), rows[number]), at.astype("i4"), *hashes)
+                         for number, at, *hashes in find_anchors(part["text"].to_pylist())]
+                if found:
+                    row, at, *hashes = map(np.concatenate, zip(*found))
+                    table = dict(zip(["row", "at", "anchor", "around", "passages"],
+                                     (row, at, *(h.view("i8") for h in hashes))))
+                    yield pa.RecordBatch.from_arrays([pa.array(table[c]) for c in columns], columns)
+    return rows_of
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
+            anchors, around, shown = [], [], []
             for text, places in zip(*(batch.slice(start, 256)[c].to_pylist() for c in ("text", "places"))):
-                shown = []
                 for p in places:
                     at, key = p["at"], p["anchor"]
                     left, right = text[max(0, at - SIDE):at], text[at + ANCHOR:at + ANCHOR + SIDE]
+                    anchors.append(key)
+                    around.append(p["around"])
                     shown.append(left.rjust(SIDE, OUTSIDE) + key.to_bytes(8, "little", signed=True)
                                  + right.ljust(SIDE, OUTSIDE))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["anchor"] for p in places], pa.int64()),
-                     pa.array([p["around"] for p in places], pa.int64()), pa.array(shown, pa.binary())],
-                    ["anchor", "around", "shown"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors, pa.int64()), pa.array(around, pa.int64()), pa.array(shown, pa.binary())],
+                ["anchor", "around", "shown"])
 
 
 def shard_transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -288,9 +295,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text")).select(
         "id", "text", F.xxhash64("id", "text").alias("row"))
     long_texts = texts.where(F.length("text") >= PASSAGE).select("row", "text")
-    anchors = long_texts.mapInArrow(_anchor_rows, "row long, at int, anchor long, around long, passages long")
-    repeated = store_rows(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    found = store_rows(anchors.join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchor-places")
+    kinds = {"row": "long", "at": "int", "anchor": "long", "around": "long", "passages": "long"}
+    list_anchors = lambda *names: long_texts.mapInArrow(
+        _anchor_rows([*names]), ", ".join(f"{n} {kinds[n]}" for n in names))
+    repeated = store_rows(list_anchors("anchor").groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    found = store_rows(list_anchors(*kinds).join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchor-places")
 
     distinct = store_rows(
         found.groupBy("anchor", "around").agg(
