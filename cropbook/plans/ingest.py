@@ -4,7 +4,7 @@
 the landing listing, the decoded sheet rows, the ledger and the three
 catalogues.  Only the files that will be loaded are parsed, all sheets of all
 template versions in one pass (``cropbook.operators.sheets``).  ``write``
-appends the run to a ``FactStore``, ledger last; ``results`` gives one row of
+appends the run to a ``FactStore``, which publishes it as a whole; ``results`` gives one row of
 counts per loaded file.  Rerunning after the write finds every name in the
 ledger and loads nothing.
 """
@@ -165,8 +165,8 @@ class IngestRun:
         self._persisted.clear()
 
     def write(self, store: FactStore, batch_id: str | None = None,
-              fail_before_ledger: bool = False) -> str:
-        """Append this run to the store, the ledger last; returns the batch id."""
+              stop_before_publishing: bool = False) -> str:
+        """Append this run to the store and publish it; returns the batch id."""
         self.persist()
         try:
             return store.append_batch({
@@ -177,7 +177,7 @@ class IngestRun:
                 "unreadable_files": self.unreadable.select(*REJECT_COLUMNS),
                 "ingest_results": self.results(),
                 "file_ledger": self.ledger_rows(),
-            }, batch_id, fail_before_ledger)
+            }, batch_id, stop_before_publishing)
         finally:
             self.unpersist()
 
@@ -185,10 +185,7 @@ class IngestRun:
 def run_from_store(store: FactStore, files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
                    commercial_products: DataFrame, categories: DataFrame, **kw) -> IngestRun:
     """An ingest run checked against the store's visible ledger."""
-    ledger = store.read("file_ledger")
-    if ledger is None:
-        ledger = files.sparkSession.createDataFrame([], "file_id string, stamp string, farm string, file_name string")
-    return IngestRun(files, sheet_rows, ledger, products, commercial_products, categories, **kw)
+    return IngestRun(files, sheet_rows, store.read("file_ledger"), products, commercial_products, categories, **kw)
 
 
 # --- jobs over a folder of tables -------------------------------------------------------------
@@ -209,11 +206,6 @@ def _store(spark, tables_dir: str, warehouse: str | None) -> FactStore:
     return FactStore(spark, warehouse or fresh_work_dir(spark, "warehouse"), base_dir=tables_dir)
 
 
-def _batch_rows(store: FactStore, name: str, batch_id: str) -> DataFrame:
-    df = store.read(name, with_batch=True)
-    return df.where(F.col("batch_id") == batch_id).drop("batch_id", "report_date")
-
-
 def ingest_workbooks(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every new, well-named, readable landing workbook once.
 
@@ -224,7 +216,7 @@ def ingest_workbooks(spark, tables_dir: str, warehouse: str | None = None) -> Da
     """
     store = _store(spark, tables_dir, warehouse)
     batch = _run(spark, tables_dir, store).write(store)
-    return _batch_rows(store, "ingest_results", batch).select(*RESULT_COLUMNS)
+    return store.batch("ingest_results", batch).select(*RESULT_COLUMNS)
 
 
 def build_file_ledger(spark, tables_dir: str) -> DataFrame:
@@ -250,8 +242,7 @@ def collect_rejects(spark, tables_dir: str, warehouse: str | None = None) -> Dat
     accepted file, with a reason, as stored beside the loaded tables."""
     store = _store(spark, tables_dir, warehouse)
     batch = _run(spark, tables_dir, store).write(store)
-    rows = _batch_rows(store, "rejects", batch).unionByName(
-        _batch_rows(store, "unreadable_files", batch))
+    rows = store.batch("rejects", batch).unionByName(store.batch("unreadable_files", batch))
     return rows.select("path", "sheet_name", "row_no", "reason")
 
 
@@ -265,7 +256,7 @@ def sink_append_tables(spark, tables_dir: str, warehouse: str | None = None) ->
     batch = _run(spark, tables_dir, store).write(store)
     rows = []
     for name in SINK_TABLES:
-        added = _batch_rows(store, name, batch).count() if store.read(name, True) is not None else 0
+        added = store.batch(name, batch).count()
         rows.append((name, before[name], added, store.count(name)))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, "
                                        "rows_after bigint")
@@ -274,8 +265,8 @@ def sink_append_tables(spark, tables_dir: str, warehouse: str | None = None) ->
 def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show that a run is visible completely or not at all.
 
-    A first attempt stops after writing its facts, before the ledger; a
-    retry then runs to the end.  One row per table: visible rows before, after
+    A first attempt stops after writing all its tables, before it publishes them;
+    a retry then runs to the end.  One row per table: visible rows before, after
     the failed attempt, and after the retry, plus the rows the failed attempt
     left on storage where no reader sees them.
     """
@@ -284,7 +275,7 @@ def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataF
     before = {name: store.count(name) for name in tables}
     failed = new_id = None
     try:
-        failed = _run(spark, tables_dir, store).write(store, fail_before_ledger=True)
+        failed = _run(spark, tables_dir, store).write(store, stop_before_publishing=True)
     except RuntimeError as stop:
         failed = str(stop).rsplit(" ", 1)[-1]
     after_failure = {name: store.count(name) for name in tables}
@@ -292,8 +283,7 @@ def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataF
     after_retry = {name: store.count(name) for name in tables}
     orphans = {}
     for name in tables:
-        raw = store._appended(name)
-        orphans[name] = 0 if raw is None else raw.where(F.col("batch_id") == failed).count()
+        orphans[name] = store.stored_rows(name).where(F.col("batch_id") == failed).count()
     rows = [(name, failed, new_id, before[name], after_failure[name], after_retry[name], orphans[name])
             for name in tables]
     return spark.createDataFrame(rows, "table_name string, failed_batch string, published_batch string, "

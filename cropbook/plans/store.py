@@ -9,11 +9,11 @@ A ``FactStore`` keeps the tables of one warehouse folder:
 * ``ingest_results`` - per-file row counts of each run.
 
 Each run appends Parquet files partitioned by ``report_date`` and tags every
-row with its ``batch_id``.  The ledger is written last, and readers only see
-rows whose batch id appears in the ledger: a run that fails before its ledger
-write leaves files nobody reads, and its files are loaded again by the next
-run because the ledger does not name them.  Tables written before the store
-existed (``base_dir``) are read as they are, underneath the appended rows.
+row with its ``batch_id``.  The last step creates one empty marker file,
+``_published/<batch_id>``, and readers only see rows whose run has a marker.  A
+run that stops at any earlier point leaves files nobody reads, and the next run
+loads its files again.  Tables written before the store existed (``base_dir``)
+are read as they are, underneath the appended rows.
 
 Plain Parquet has no multi-table transactions; this protocol assumes one
 writer at a time, which the ingest and stream jobs guarantee by running one
@@ -22,28 +22,54 @@ batch after another.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cropbook import templates as T
 from cropbook.functions.names import stamp_to_date
-from cropbook.operators.catalog import broadcast_if_small
-from cropbook.sources.tables import read_table, table_path
+from cropbook.sources.tables import read_table
 
 LEDGER = "file_ledger"
-FACT_TABLES = ("harvest_lines", "movement_lines", "forecast_lines", "rejects", "unreadable_files",
-               "ingest_results")
-ALL_TABLES = (LEDGER,) + FACT_TABLES
+MARKERS = "_published"
 STORED_INPUT_TABLES = (LEDGER, "harvest_lines", "movement_lines", "forecast_lines")
 
 
+def _columns(kind: str, *names: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+_LINE = _columns("string", "row_id", "file_id", "stamp", "farm", "product_code")
+_REJECT = "path string, file_name string, stamp string, sheet_name string, row_no int, reason string"
+
+#: Columns of each table, in stored order; the ledger is written last.
+TABLE_COLUMNS = {
+    "harvest_lines": f"{_LINE}, {_columns('string', 'sheet', 'plot', 'harvest_date', 'picker')}, "
+                     "harvest_kg decimal(18,3), residue_kg decimal(18,3), production_order_no string, "
+                     "area decimal(18,3)",
+    "movement_lines": f"{_LINE}, sheet_no int, {_columns('decimal(18,3)', *T.MOVEMENT_QTY_COLUMNS)}, "
+                      f"{_columns('string', *T.MOVEMENT_TEXT_COLUMNS)}",
+    "forecast_lines": f"{_LINE}, {_columns('string', 'sheet', 'product_name', 'category_name')}, "
+                      f"{_columns('decimal(18,3)', *T.FORECAST_QTY_COLUMNS)}",
+    "rejects": _REJECT,
+    "unreadable_files": _REJECT,
+    "ingest_results": f"{_columns('string', 'path', 'file_name', 'stamp', 'farm', 'file_id')}, "
+                      f"{_columns('bigint', 'harvest_rows', 'movement_rows', 'forecast_rows', 'rejected_rows')}",
+    LEDGER: _columns("string", "file_id", "stamp", "farm", "file_name"),
+}
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, for files and folders in any store Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
@@ -52,81 +78,86 @@ def new_batch_id() -> str:
 
 
 class FactStore:
+    """The tables of one warehouse folder, on top of the older tables of ``base_dir``.
+
+    A folder that doesn't exist yet is a new store.  One that holds tables but no
+    marker folder is damaged: reading it raises an error, because an empty ledger
+    would load every file again.
+    """
+
     def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
-        self._schemas: dict[str, StructType] = {}
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _appended(self, name: str) -> DataFrame | None:
-        """Rows that runs have appended; none if every run so far had none for this table."""
-        loc = self.location(name)
-        try:
-            if path_exists(self.spark, loc):
-                return self.spark.read.parquet(loc)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-        return self.spark.createDataFrame([], self._schemas[name]) if name in self._schemas else None
-
-    def published_batches(self) -> DataFrame | None:
-        ledger = self._appended(LEDGER)
-        if ledger is None:
-            return None
-        return ledger.select("batch_id").distinct()
-
-    def _base(self, name: str) -> DataFrame | None:
+    def published_batches(self) -> list[str]:
+        """Ids of the runs whose rows are visible: one per finished run."""
+        folder, fs = hadoop_path(self.spark, self.location(MARKERS))
+        if fs.exists(folder):
+            return sorted(str(f.getPath().getName()) for f in fs.listStatus(folder))
+        if any(path_exists(self.spark, self.location(name)) for name in TABLE_COLUMNS):
+            raise FileNotFoundError(f"{self.root} holds tables but no {MARKERS} folder that tells which runs count")
+        return []
+
+    def stored_rows(self, name: str) -> DataFrame:
+        """Every appended row with its ``batch_id`` and ``report_date``, unpublished ones included."""
+        schema = f"{TABLE_COLUMNS[name]}, batch_id string, report_date date"
+        if not path_exists(self.spark, self.location(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.location(name))
+
+    def batch(self, name: str, batch_id: str) -> DataFrame:
+        """The visible rows that one run appended."""
+        rows = self.stored_rows(name).where(F.col("batch_id") == batch_id)
+        return rows.where(F.lit(batch_id in self.published_batches())).drop("batch_id", "report_date")
+
+    def read(self, name: str, days: list[str] | None = None) -> DataFrame:
+        """Visible rows of a table: base rows plus rows of published runs.
+
+        ``days`` (``yyyyMMdd``) keeps the rows of these report days only: appended
+        files of other days aren't opened, and older tables are filtered by stamp.
+        """
+        appended = self.stored_rows(name).where(F.col("batch_id").isin(self.published_batches()))
+        if days is not None:
+            appended = appended.where(F.col("report_date").isin(
+                [dt.datetime.strptime(day, "%Y%m%d").date() for day in days]))
+        appended = appended.drop("batch_id", "report_date")
         if self.base_dir is None or name not in STORED_INPUT_TABLES:
-            return None
-        path = table_path(self.base_dir, name)
-        if not path_exists(self.spark, path):
-            return None
-        return read_table(self.spark, self.base_dir, name)
-
-    def read(self, name: str, with_batch: bool = False) -> DataFrame | None:
-        """Visible rows of a table: base rows plus rows of published batches."""
-        base = self._base(name)
-        appended = self._appended(name)
-        if appended is not None and name != LEDGER:
-            batches = self.published_batches()
-            appended = (appended.join(broadcast_if_small(batches), "batch_id", "left_semi")
-                        if batches is not None else None)
-        if appended is not None and not with_batch:
-            appended = appended.drop("batch_id", "report_date")
-        if base is None:
             return appended
-        if appended is None:
-            return base
+        base = read_table(self.spark, self.base_dir, name)
+        if days is not None:
+            base = base.where(F.col("stamp").between(min(days, default=""), max(days, default="") + "~")
+                              & F.col("stamp").substr(1, 8).isin(days))
         return base.unionByName(appended, allowMissingColumns=True).select(*base.columns)
 
     def count(self, name: str) -> int:
-        df = self.read(name)
-        return 0 if df is None else df.count()
+        return self.read(name).count()
 
     def append_batch(self, tables: dict[str, DataFrame], batch_id: str | None = None,
-                     fail_before_ledger: bool = False) -> str:
-        """Append one run's rows: facts first, ledger last.
+                     stop_before_publishing: bool = False) -> str:
+        """Append one run's rows, then publish them all with one marker file.
 
         Every frame needs a ``stamp`` column; it gives the ``report_date``
-        partition.  ``fail_before_ledger`` stops after the facts, as a crash
+        partition.  ``stop_before_publishing`` stops after the tables, as a crash
         would (used to check that such a run stays invisible).
         """
         batch_id = batch_id or new_batch_id()
-        for name in FACT_TABLES:
-            if name in tables and tables[name] is not None:
+        folder, fs = hadoop_path(self.spark, self.location(MARKERS))
+        fs.mkdirs(folder)
+        for name in TABLE_COLUMNS:
+            if name in tables:
                 self._write(name, tables[name], batch_id)
-        if fail_before_ledger:
-            raise RuntimeError(f"stopped before the ledger write of batch {batch_id}")
-        if LEDGER in tables:
-            self._write(LEDGER, tables[LEDGER], batch_id)
+        if stop_before_publishing:
+            raise RuntimeError(f"stopped before publishing batch {batch_id}")
+        marker, fs = hadoop_path(self.spark, f"{self.location(MARKERS)}/{batch_id}")
+        fs.create(marker, False).close()
         return batch_id
 
     def _write(self, name: str, df: DataFrame, batch_id: str) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id)).withColumn("report_date", stamp_to_date("stamp"))
-        self._schemas[name] = rows.schema
         # Few files per day: small days share a task, and a large day is split.
         rows.hint("rebalance", F.col("report_date")).write.mode("append").partitionBy("report_date").parquet(
             self.location(name))
@@ -150,23 +181,20 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def current_version(self) -> str | None:
-        hpath, fs = self._fs(f"{self.root}/_committed")
+        hpath, fs = hadoop_path(self.spark, f"{self.root}/_committed")
         if not fs.exists(hpath):
             return None
         names = sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
         return names[-1] if names else None
 
-    def publish(self, df: DataFrame) -> str:
-        import time
+    def publish(self, df: DataFrame, partition: str | None = None) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
-        hpath, fs = self._fs(f"{self.root}/_committed/{version}")
+        writer = df.write.mode("errorifexists")
+        if partition is not None:
+            writer = writer.partitionBy(partition)
+        writer.parquet(f"{self.root}/version={version}")
+        hpath, fs = hadoop_path(self.spark, f"{self.root}/_committed/{version}")
         fs.create(hpath, False).close()
         return version
 

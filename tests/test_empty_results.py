@@ -1,7 +1,5 @@
 """Jobs on inputs that give them nothing to load or report."""
 
-from pyspark.sql import functions as F
-
 from cropbook.plans import ingest, report
 from cropbook.plans.store import FactStore
 from cropbook.sources.tables import Tables
@@ -16,7 +14,7 @@ def test_ingest_with_nothing_to_load(spark, sf0001, tmp_path):
     store = FactStore(spark, str(tmp_path / "warehouse"), base_dir=sf0001)
     batch = ingest.run_from_store(store, t.landing_files.limit(0), t.sheet_cells, t.products,
                                   t.commercial_products, t.categories).write(store)
-    assert store.read("ingest_results", with_batch=True).where(F.col("batch_id") == batch).count() == 0
+    assert store.batch("ingest_results", batch).isEmpty()
 
 
 def test_a_day_of_dashes_gives_one_row_per_product(spark, sf0001):
