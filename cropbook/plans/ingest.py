@@ -165,8 +165,8 @@ class IngestRun:
         self._persisted.clear()
 
     def write(self, store: FactStore, batch_id: str | None = None,
-              stop_before_publishing: bool = False) -> str:
-        """Append this run to the store and publish it; returns the batch id."""
+              stop_before_publishing: bool = False, more: dict[str, DataFrame] | None = None) -> str:
+        """Append this run, with ``more`` tables, to the store and publish it; returns the batch id."""
         self.persist()
         try:
             return store.append_batch({
@@ -177,6 +177,7 @@ class IngestRun:
                 "unreadable_files": self.unreadable.select(*REJECT_COLUMNS),
                 "ingest_results": self.results(),
                 "file_ledger": self.ledger_rows(),
+                **(more or {}),
             }, batch_id, stop_before_publishing)
         finally:
             self.unpersist()

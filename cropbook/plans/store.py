@@ -6,7 +6,8 @@ A ``FactStore`` keeps the tables of one warehouse folder:
 * ``harvest_lines``, ``movement_lines``, ``forecast_lines`` - the facts;
 * ``rejects`` - rows and sheets of loaded files that could not be loaded;
 * ``unreadable_files`` - accepted files whose decoding failed (not loaded);
-* ``ingest_results`` - per-file row counts of each run.
+* ``ingest_results`` - per-file row counts of each run;
+* ``seen_files`` - every file found in a landing folder, with its status.
 
 Each run appends Parquet files partitioned by ``report_date`` and tags every
 row with its ``batch_id``.  The last step creates one empty marker file,
@@ -45,7 +46,7 @@ def _columns(kind: str, *names: str) -> str:
 _LINE = _columns("string", "row_id", "file_id", "stamp", "farm", "product_code")
 _REJECT = "path string, file_name string, stamp string, sheet_name string, row_no int, reason string"
 
-#: Columns of each table, in stored order; the ledger is written last.
+#: Columns of each table, in the order they are written.
 TABLE_COLUMNS = {
     "harvest_lines": f"{_LINE}, {_columns('string', 'sheet', 'plot', 'harvest_date', 'picker')}, "
                      "harvest_kg decimal(18,3), residue_kg decimal(18,3), production_order_no string, "
@@ -58,6 +59,7 @@ TABLE_COLUMNS = {
     "unreadable_files": _REJECT,
     "ingest_results": f"{_columns('string', 'path', 'file_name', 'stamp', 'farm', 'file_id')}, "
                       f"{_columns('bigint', 'harvest_rows', 'movement_rows', 'forecast_rows', 'rejected_rows')}",
+    "seen_files": "path string, stamp string, status string, sheet_rows bigint",
     LEDGER: _columns("string", "file_id", "stamp", "farm", "file_name"),
 }
 
@@ -114,6 +116,12 @@ class FactStore:
         rows = self.stored_rows(name).where(F.col("batch_id") == batch_id)
         return rows.where(F.lit(batch_id in self.published_batches())).drop("batch_id", "report_date")
 
+    def read_base(self, name: str) -> DataFrame:
+        """The table as it was before the store's first run."""
+        if self.base_dir is None or name not in STORED_INPUT_TABLES:
+            return self.spark.createDataFrame([], TABLE_COLUMNS[name])
+        return read_table(self.spark, self.base_dir, name)
+
     def read(self, name: str, days: list[str] | None = None) -> DataFrame:
         """Visible rows of a table: base rows plus rows of published runs.
 
@@ -127,7 +135,7 @@ class FactStore:
         appended = appended.drop("batch_id", "report_date")
         if self.base_dir is None or name not in STORED_INPUT_TABLES:
             return appended
-        base = read_table(self.spark, self.base_dir, name)
+        base = self.read_base(name)
         if days is not None:
             base = base.where(F.col("stamp").between(min(days, default=""), max(days, default="") + "~")
                               & F.col("stamp").substr(1, 8).isin(days))
