@@ -174,11 +174,9 @@ def missing_submissions(ledger: DataFrame) -> DataFrame:
     days = (ledger.select("farm", "stamp", names.stamp_to_date("stamp").alias("report_date"))
             .where(F.col("report_date").isNotNull())
             .groupBy("farm", "report_date").agg(F.max("stamp").alias("last_stamp")))
-    last_day = days.agg(F.max("report_date")).first()[0]
-    if last_day is None:
-        return days.select("farm", "report_date", "last_stamp").limit(0)
+    last_day = F.broadcast(days.agg(F.max("report_date").alias("last_day")))
     next_days = days.select("farm", F.date_add("report_date", 1).alias("report_date"), "last_stamp")
-    return (next_days.where(F.col("report_date") <= F.lit(last_day))
+    return (next_days.join(last_day, F.col("report_date") <= F.col("last_day")).drop("last_day")
             .join(days.select("farm", "report_date"), ["farm", "report_date"], "left_anti"))
 
 

@@ -189,6 +189,34 @@ def run_from_store(store: FactStore, files: DataFrame, sheet_rows: DataFrame, pr
     return IngestRun(files, sheet_rows, store.read("file_ledger"), products, commercial_products, categories, **kw)
 
 
+def retry_rejected_rows(store: FactStore, files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
+                        commercial_products: DataFrame, categories: DataFrame, **kw) -> str:
+    """Load stored rejects whose product has since entered the catalogue; returns the batch id.
+
+    The ledger keeps their files from being loaded again, so only the rejected rows are
+    parsed, with the ids they would have had at first.  The lines and the note that takes
+    the rows out of the rejects are published together: a repeated run finds nothing left.
+    """
+    rejects = store.read("rejects").where(F.col("reason") == "unknown product")
+    rows = sheet_rows.join(rejects.select("path", "sheet_name", "row_no"), ["path", "sheet_name", "row_no"],
+                           "left_semi")
+    run = run_from_store(store, files, rows, products, commercial_products, categories, **kw)
+    run.to_load = rejects.select("path").distinct()
+    table = F.when(F.col("target") == T.HARVEST, "harvest_lines").when(
+        F.col("target") == T.MOVEMENTS, "movement_lines").otherwise("forecast_lines")
+    run.persist()
+    try:
+        return store.append_batch({
+            "harvest_lines": run.harvest_lines(),
+            "movement_lines": run.movement_lines(),
+            "forecast_lines": run.forecast_lines(),
+            "recovered_rows": run.facts.select("path", "sheet_name", "row_no", "stamp", "product_code",
+                                               table.alias("table_name")),
+        })
+    finally:
+        run.unpersist()
+
+
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 def _run(spark, tables_dir: str, store: FactStore | None = None, **kw) -> IngestRun:

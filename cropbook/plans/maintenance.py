@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cropbook.functions.names import stamp_to_date
 from cropbook.operators import checks
 from cropbook.plans.store import VersionedTable
-from cropbook.sources.tables import Tables
+from cropbook.session import fresh_work_dir
+from cropbook.sources.tables import Tables, read_table
 
 HARVEST_COLUMNS = ("row_id", "file_id", "stamp", "farm", "product_code", "sheet", "plot",
                    "harvest_date", "picker", "harvest_kg", "residue_kg", "production_order_no",
@@ -21,14 +26,35 @@ def backfill_harvest_date(spark: SparkSession, tables_dir: str, output: str | No
     so readers switch from the old table to the new one at once.  Returns the
     published version read back.
     """
-    from cropbook.session import fresh_work_dir
-
     harvest = Tables(spark, tables_dir).harvest_lines
     table = VersionedTable(spark, output or fresh_work_dir(spark, "harvest-lines"))
     table.publish(checks.backfill_harvest_date(harvest))
     return table.read().select(*HARVEST_COLUMNS)
 
 
+def compact_stored_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the fact tables without the copies of retried appends, in few files per report day.
+
+    Each table is published as a new version below ``output``, built from the version
+    there or else from ``tables_dir``; readers see the old or the new one.  Lines with
+    different row ids all stay.  Returns the rows of each table and day before and after.
+    """
+    output = output or fresh_work_dir(spark, "compacted")
+    counts = []
+    for name in ("harvest_lines", "movement_lines", "forecast_lines"):
+        table = VersionedTable(spark, f"{output}/{name}")
+        given = read_table(spark, tables_dir, name)
+        dated = given.withColumn("report_date", stamp_to_date("stamp"))
+        before = table.read(dated.schema) or dated
+        table.publish(before.dropDuplicates(["row_id"]).hint("rebalance", F.col("report_date")), "report_date")
+        for rows, sign in ((before, "rows_before"), (table.read(dated.schema), "rows_after")):
+            counts.append(rows.groupBy("report_date").agg(F.count(F.lit(1)).alias(sign))
+                          .withColumn("table_name", F.lit(name)))
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return merged.groupBy("table_name", "report_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_before", "rows_after")])
+
+
 def find_retried_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row ids stored more than once, per fact table, with their number of copies."""
     t = Tables(spark, tables_dir)
@@ -74,7 +100,6 @@ def monthly_farm_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.monthly_farm_harvest(t.harvest_lines, t.products, t.categories)
 
 
-
 def missing_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Farms that submitted on one day and not on the next."""
     return checks.missing_submissions(Tables(spark, tables_dir).file_ledger)

@@ -22,6 +22,12 @@ UNION ALL
 SELECT 'forecast_lines', row_id, count(*) FROM forecast_lines GROUP BY row_id HAVING count(*) > 1
 """
 
+COMPACT_STORED_FACTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, {_date8('stamp')} AS report_date, count(*) AS rows_before,
+       count(DISTINCT row_id) AS rows_after
+FROM {table} GROUP BY ALL
+""" for table in ("harvest_lines", "movement_lines", "forecast_lines"))
+
 FARM_SUBMISSION_TIMELINE_SQL = f"""
 SELECT farm, {_date8('stamp')} AS report_date, count(*) AS submissions, min(stamp) AS first_stamp,
        max(stamp) AS last_stamp

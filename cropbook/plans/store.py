@@ -7,6 +7,7 @@ A ``FactStore`` keeps the tables of one warehouse folder:
 * ``rejects`` - rows and sheets of loaded files that could not be loaded;
 * ``unreadable_files`` - accepted files whose decoding failed (not loaded);
 * ``ingest_results`` - per-file row counts of each run;
+* ``recovered_rows`` - rejected rows that a later run could load; they leave ``rejects``;
 * ``seen_files`` - every file found in a landing folder, with its status.
 
 Each run appends Parquet files partitioned by ``report_date`` and tags every
@@ -29,6 +30,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropbook import templates as T
 from cropbook.functions.names import stamp_to_date
@@ -59,6 +61,8 @@ TABLE_COLUMNS = {
     "unreadable_files": _REJECT,
     "ingest_results": f"{_columns('string', 'path', 'file_name', 'stamp', 'farm', 'file_id')}, "
                       f"{_columns('bigint', 'harvest_rows', 'movement_rows', 'forecast_rows', 'rejected_rows')}",
+    "recovered_rows": "path string, sheet_name string, row_no int, stamp string, product_code string, "
+                      "table_name string",
     "seen_files": "path string, stamp string, status string, sheet_rows bigint",
     LEDGER: _columns("string", "file_id", "stamp", "farm", "file_name"),
 }
@@ -133,6 +137,9 @@ class FactStore:
             appended = appended.where(F.col("report_date").isin(
                 [dt.datetime.strptime(day, "%Y%m%d").date() for day in days]))
         appended = appended.drop("batch_id", "report_date")
+        if name == "rejects":
+            appended = appended.join(self.read("recovered_rows", days), ["path", "sheet_name", "row_no"],
+                                     "left_anti").select(*appended.columns)
         if self.base_dir is None or name not in STORED_INPUT_TABLES:
             return appended
         base = self.read_base(name)
@@ -206,8 +213,10 @@ class VersionedTable:
         fs.create(hpath, False).close()
         return version
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """The current version, if there is one; ``schema`` settles the type of a partition column."""
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/version={version}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/version={version}")

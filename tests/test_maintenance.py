@@ -7,6 +7,7 @@ from tests.helpers import assert_same
 CASES = [
     ("backfill_harvest_date", M.backfill_harvest_date, S.BACKFILL_HARVEST_DATE_SQL),
     ("find_retried_appends", M.find_retried_appends, S.FIND_RETRIED_APPENDS_SQL),
+    ("compact_stored_facts", M.compact_stored_facts, S.COMPACT_STORED_FACTS_SQL),
     ("farm_submission_timeline", M.farm_submission_timeline, S.FARM_SUBMISSION_TIMELINE_SQL),
     ("late_upload_report", M.late_upload_report, S.LATE_UPLOAD_REPORT_SQL),
     ("forecast_accuracy", M.forecast_accuracy, S.FORECAST_ACCURACY_SQL),
@@ -48,3 +49,12 @@ def test_backfill_publishes_a_whole_new_version(spark, sf001, tmp_path):
     M.backfill_harvest_date(spark, sf001, output=out)
     assert table.current_version() > v1
     assert table.read().count() == n
+
+
+def test_compacting_again_changes_nothing(spark, odd, tmp_path):
+    out = str(tmp_path / "facts")
+    first = M.compact_stored_facts(spark, odd, out)
+    assert not first.where("rows_before > rows_after").isEmpty()
+    again = M.compact_stored_facts(spark, odd, out)
+    assert again.where("rows_before != rows_after").isEmpty()
+    assert sorted(r.rows_after for r in again.collect()) == sorted(r.rows_after for r in first.collect())
