@@ -91,7 +91,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start, then in the order of ``KINDS``.
 
     Spans of the fixed patterns always count.  Values after a credential word
-    are added where no such span covers them and they are hard to guess.
+    are added where no such span covers them whole and they are hard to guess.
+    A value that a fixed pattern covers in part is a secret to its end.
     """
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
@@ -100,8 +101,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found = []
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if end - start >= 6 and not any(a < end and start < b for _, a, b in spans) \
-                and not value_is_prose(m[m.lastindex]) and guess_cost(m[m.lastindex]) >= HARD_TO_GUESS:
+        if end - start < 6 or any(a <= start and end <= b for _, a, b in spans):
+            continue
+        if any(a < end and start < b for _, a, b in spans) \
+                or not value_is_prose(m[m.lastindex]) and guess_cost(m[m.lastindex]) >= HARD_TO_GUESS:
             found.append(("guess", start, end))
     return sorted(spans + found, key=lambda s: (s[1], KINDS.index(s[0])))
 
