@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from math import log10
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,12 @@ CONTEXT = re.compile(r"""(?ai)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|ap
                      r"""|credentials?|bearer)["']?(?:\x20*[:=]+>?\x20*|\x20+is\x20+)(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""")
 #: Guesses, as a power of ten, from which a value counts as a secret.
 HARD_TO_GUESS = 10.0
+#: Words of the corpus that count as easy to guess, at most; about 10 MB in each Python worker.
+DICTIONARY_WORDS = 100_000
+LONGEST_WORD = 32
+#: Different words that a task counts before it hands them on.
+COUNTED_WORDS = 400_000
+WORD = re.compile(r"[^\W\d_]{2,}")
 
 #: Words that people use in passwords, the most common first.
 COMMON_WORDS = """password love welcome admin login master dragon monkey sunshine princess football baseball
@@ -31,7 +40,6 @@ COMMON_WORDS = """password love welcome admin login master dragon monkey sunshin
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
 _NEXT_KEYS = {a + b for row in KEYBOARD_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 _SEGMENT = log10(2)
 
@@ -55,10 +63,38 @@ def _brute_force(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[str] = Counter()
+    taken = lambda: pa.RecordBatch.from_arrays(
+        [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "docs"])
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            counts.update(set(WORD.findall(CONTEXT.sub(" ", text).lower())))
+            if len(counts) >= COUNTED_WORDS:
+                yield taken()
+                counts.clear()
+    yield taken()
+
+
+def rank_words(docs: DataFrame, text_column: str = "text", size: int = DICTIONARY_WORDS) -> dict[str, int]:
+    """The words that most documents have, and those common in passwords, with their place in the order.
+
+    Every document is counted.  Values after a credential word are left out, so
+    that a password that many documents repeat doesn't become a common word;
+    nor does a word that only one document has.
+    """
+    counts = (docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
+              .mapInArrow(_count_words, "word string, docs long")
+              .where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("docs").alias("docs")))
+    words = counts.where("docs > 1").orderBy(F.desc("docs"), "word").limit(size).select("word").toArrow()["word"]
+    ranks = {word: rank for rank, word in enumerate(words.to_pylist(), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANKS.items()}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS) -> float:
     """The power of ten of the guesses that the cheapest way to build the value takes.
 
-    The value is cut into common words, dates, repeats, keyboard walks and
+    The value is cut into words with a rank, dates, repeats, keyboard walks and
     characters tried one by one; dynamic programming finds the cheapest cut.
     """
     n, lower = len(value), value.lower()
@@ -66,8 +102,8 @@ def guess_cost(value: str) -> float:
     walk, repeats = 1, [0] * 9
     for end in range(1, n + 1):
         best[end] = best[end - 1] + _brute_force(value[end - 1])
-        for start in range(max(0, end - _LONGEST_WORD), end - 2):
-            if rank := _RANKS.get(lower[start:end]):
+        for start in range(max(0, end - LONGEST_WORD), end - 1):
+            if rank := ranks.get(lower[start:end]):
                 capitals = 0 if value[start:end].islower() else 1
                 best[end] = min(best[end], best[start] + log10(rank) + _SEGMENT * (1 + capitals))
         for size, guesses in ((4, 200), (6, 73_000), (8, 73_000)):
@@ -87,7 +123,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str) -> list[tuple[str, int, int]]:
+def find_spans(text: str, ranks: Mapping[str, int] = _RANKS) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start, then in the order of ``KINDS``.
 
     Spans of the fixed patterns always count.  Values after a credential word
@@ -104,28 +140,19 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if end - start < 6 or any(a <= start and end <= b for _, a, b in spans):
             continue
         if any(a < end and start < b for _, a, b in spans) \
-                or not value_is_prose(m[m.lastindex]) and guess_cost(m[m.lastindex]) >= HARD_TO_GUESS:
+                or guess_cost(m[m.lastindex], ranks) >= HARD_TO_GUESS:
             found.append(("guess", start, end))
     return sorted(spans + found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def value_is_prose(value: str) -> bool:
-    """Plain words, with punctuation at the end at most, are text and not a credential."""
-    return all(word.rstrip(".,;:!?)").isalpha() for word in value.split())
-
+def _shared_ranks(docs: DataFrame, text_column: str) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(rank_words(docs, text_column))
 
-def _spans(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_spans(t)] for t in texts])
 
-
-def _redacted(texts: pd.Series) -> pd.Series:
-    return pd.Series([redact(t) for t in texts], dtype=object)
-
-
-def redact(text: str, label: str = "[SECRET]") -> str:
+def redact(text: str, ranks: Mapping[str, int] = _RANKS, label: str = "[SECRET]") -> str:
     """The text with every span, overlapping ones together, replaced by a label."""
     parts, at = [], 0
-    for start, end in _joined(find_spans(text)):
+    for start, end in _joined(find_spans(text, ranks)):
         parts += text[at:start], label
         at = end
     return "".join(parts) + text[at:]
@@ -146,16 +173,27 @@ def _joined(spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row with the ``spans`` of secrets in its whole text.
 
-    Null and empty texts have none.  Repeated rows are scanned alike; other
-    columns are ignored.
+    The words of all rows are counted first, to tell plain words from
+    credentials.  Null and empty texts have no spans.  Repeated rows are scanned
+    alike; other columns are ignored.
     """
-    spans = F.pandas_udf(_spans, "array<struct<kind:string,start:int,end:int>>")
+    ranks = _shared_ranks(docs, text_column)
+
+    def listed(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_spans(t, ranks.value)] for t in texts])
+
+    spans = F.pandas_udf(listed, "array<struct<kind:string,start:int,end:int>>")
     return docs.select(id_column, spans(F.coalesce(text_column, F.lit(""))).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``[SECRET]``; null texts and other columns stay."""
-    text, redacted = F.col(text_column), F.pandas_udf(_redacted, "string")
+    ranks = _shared_ranks(docs, text_column)
+
+    def hidden(texts: pd.Series) -> pd.Series:
+        return pd.Series([redact(t, ranks.value) for t in texts], dtype=object)
+
+    text, redacted = F.col(text_column), F.pandas_udf(hidden, "string")
     return docs.withColumn(text_column, F.when(text.isNotNull(), redacted(F.coalesce(text, F.lit("")))))
 
 
