@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropbook.session import store_rows
+from cropbook.session import store_keyed, store_rows
 from cropbook.sources.tables import read_table
 
 PREFIX_CHARS = 32
@@ -57,9 +57,17 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without later copies of equal texts; all columns stay as they are."""
-    kept = find_exact_copies(docs, id_column, text_column).where("kept").select(id_column)
-    return docs.join(kept, id_column, "left_semi").select(docs.columns)
+    """The documents without later copies of equal texts; all columns stay as they are.
+
+    Of each text exactly one row stays, also where ids are repeated or null: the
+    one with the smallest id, and one without an id only if no other has the text.
+    """
+    rows = store_keyed(docs, "documents")
+    doc_id = F.col("document")[id_column]
+    order = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row").alias("order")
+    found = find_exact_copies(rows.select(order, F.col("document")[text_column].alias("text")), "order", "text")
+    kept = found.where("kept").select("order.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

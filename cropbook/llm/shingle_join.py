@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 
 from cropbook.llm.links import compare_in_blocks, connected_components, local_groups, star_links
 from cropbook.operators.catalog import broadcast_if_small
-from cropbook.session import store_rows
+from cropbook.session import store_keyed, store_rows
 from cropbook.sources.tables import read_table
 
 #: Chance that a pair at the threshold shares none of the listed shingles.
@@ -214,9 +214,17 @@ def link_shingle_sets(docs: DataFrame, words: int = 5, percent: int = 80, id_col
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of each group; all columns stay as they are."""
-    kept = link_shingle_sets(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents with the smallest id of each group; all columns stay as they are.
+
+    Exactly one row of a group stays, also where ids are repeated or null; one
+    without an id only if no other row of its group has one.
+    """
+    rows = store_keyed(docs, "documents")
+    groups = link_shingle_sets(rows.select("row", "document.text"), words, percent, "row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    kept = (groups.join(rows.select("row", "document.doc_id"), "row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

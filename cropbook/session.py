@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "cropbook",
@@ -71,3 +72,12 @@ def store_rows(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_keyed(df: DataFrame, purpose: str) -> DataFrame:
+    """Store rows as ``(row, document)``: a number that no other row has, and the row's columns.
+
+    The number is stored, so it stays the same however often the rows are read.
+    It tells rows apart whose own ids are repeated or null.
+    """
+    return store_rows(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), purpose)

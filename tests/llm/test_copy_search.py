@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cropbook.llm import repeated_passages, shingle_join, vector_copies
+from cropbook.llm import exact_copies, repeated_passages, shingle_join, vector_copies
 from cropbook.llm.links import connected_components
 
 
@@ -49,6 +49,18 @@ def test_shingle_groups_equal_brute_force(spark):
         assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_one_row_of_each_text_stays_where_ids_are_repeated_or_null(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(5, text, "a"), (5, text, "a"), (3, text, "b"), (None, text, "c"), (None, "alone without id", "d"),
+            (None, "shared without id", "e"), (None, "shared without id", "e"), (7, "alone", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    want = {(3, text, "b"), (None, "alone without id", "d"), (None, "shared without id", "e"), (7, "alone", None)}
+    for drop in (exact_copies.drop_exact_copies, shingle_join.drop_near_copies):
+        got = drop(docs)
+        assert got.columns == docs.columns
+        assert len(got.collect()) == len(want) and {tuple(r) for r in got.collect()} == want
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [v for base in rng.standard_normal((6, 8)) for v in base + 0.12 * rng.standard_normal((6, 8))]
