@@ -97,10 +97,12 @@ def fit_model(features: list[np.ndarray], toxic: np.ndarray, swapped: list[np.nd
 
     Weights start at zero and a feature only enters if toxic texts have it more
     than twice as often as others, so neutral words can't add up in long texts.
+    Without labels of both classes nothing tells toxic texts apart, and every
+    text scores near 0.
     """
     y = np.asarray(toxic, "f8")
     if not len(y) or y.min() == y.max():
-        return ToxicityModel({}, 0.0 if not len(y) else 6.0 * (2 * y[0] - 1))
+        return ToxicityModel({}, -6.0)
     counts = np.zeros((2, FEATURES), "i4")
     for found, label in zip(features, y):
         counts[int(label), found] += 1
@@ -148,7 +150,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
     At most ``training_rows`` labels, picked by a hash of the id, are used, so
     what the driver gathers is bounded.  Rows without a label are skipped.
-    With no labels, or one class only, every text gets the same score.
+    With no labels, or one class only, every text scores near 0, so none is dropped.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
