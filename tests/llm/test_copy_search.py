@@ -77,6 +77,19 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(100, 106)) and len(got) == len(vectors) + 6
 
 
+def test_vector_pairs_are_found_where_all_vectors_point_one_way(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    first = unit(2 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((3000, 64))))
+    aside = rng.standard_normal((300, 64))
+    aside = unit(aside - (aside * first[:300]).sum(1, keepdims=True) * first[:300])
+    second = 0.94 * first[:300] + (1 - 0.94 ** 2) ** 0.5 * aside
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in vector_copies.link_vectors(frame, window=8).collect()}
+    assert np.mean([got[i] == got[3000 + i] for i in range(300)]) >= 0.995
+
+
 def test_repeated_passages_equal_brute_force(spark):
     pick = random.Random(7)
     word = lambda: "".join(pick.choice("abcdeé") for _ in range(5)) + " "
