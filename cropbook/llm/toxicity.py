@@ -30,12 +30,13 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"), ("disabled", "deaf", "blind", "elderly", "young"),
     ("africans", "europeans", "americans", "chinese", "mexicans", "indians"),
 )
+PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_~|/\\"
 _SWAPS = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 
 
 def word_features(word: str) -> tuple[int, ...]:
     """Hashes of the word and of its first four to six letters, which its inflected forms share."""
-    word = word.lower().strip(".,;:!?\"'()[]{}<>*#%&$-_~|/\\")
+    word = word.lower().strip(PUNCTUATION)
     if not word:
         return ()
     stems = {word[:n] for n in (4, 5, 6) if len(word) > n}
@@ -50,7 +51,8 @@ def text_features(text: str) -> np.ndarray:
 def swap_identity(text: str) -> str | None:
     """The text with every group word swapped for another group's, or null if it names none."""
     words = text.split()
-    swapped = [_SWAPS.get(w.lower(), w) for w in words]
+    bare = [w.strip(PUNCTUATION) for w in words]
+    swapped = [w.replace(b, _SWAPS[b.lower()]) if b.lower() in _SWAPS else w for w, b in zip(words, bare)]
     return " ".join(swapped) if swapped != words else None
 
 
