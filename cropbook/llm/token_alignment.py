@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from cropbook.session import store_rows
 from cropbook.sources.tables import read_table
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Longer words, such as sentences written without spaces, are aligned anew each time.
 LONGEST_CACHED_WORD = 64
 WORDS_PER_CALL = 1000
@@ -81,7 +81,9 @@ class SpanAligner:
         #: Whether no token of either vocabulary reaches from one word into the next.
         self.splits = not any(re.search(r"\S ", token.decode(errors="replace"))
                               for token in (*self.first_bytes, *self.second_bytes))
+        #: Words met lately, and those met before; words in use move on, others are forgotten.
         self._known: dict[str, Aligned] = {}
+        self._older: dict[str, Aligned] = {}
 
     def align_words(self, words: list[str]) -> list[Aligned]:
         """Align words, each with its leading space; UNKNOWN for those that a vocabulary can't spell out."""
@@ -107,14 +109,16 @@ class SpanAligner:
         second_ends = refine_ends(stops + 1, stops > starts, self.second_sizes[second_ids])
 
         # Wherever a token ends, one pair of tokens that share bytes ends.
-        cuts = np.union1d(ends, second_ends)
+        merged = np.sort(np.concatenate([ends, second_ends]), kind="stable")
+        again = merged[1:] == merged[:-1]
+        cuts, common = merged[np.append(True, ~again)], merged[1:][again]
         links = first_ids[np.searchsorted(ends, cuts)] << 32 | second_ids[np.searchsorted(second_ends, cuts)]
-        common = np.intersect1d(ends, second_ends, assume_unique=True)
-        order = np.concatenate([np.searchsorted(common, ends) * 2, np.searchsorted(common, second_ends) * 2 + 1])
+        group, second_group = np.searchsorted(common, ends), np.searchsorted(common, second_ends)
+        order = np.argsort(np.concatenate([2 * group, 2 * second_group + 1]), kind="stable")
         n, m = len(self.first_bytes), len(self.second_bytes)
-        shown = np.concatenate([first_ids + n * np.isin(ends, common, assume_unique=True),
-                                2 * n + second_ids + m * np.isin(second_ends, common, assume_unique=True)])
-        groups = self._shown[shown[np.argsort(order, kind="stable")]].tolist()
+        shown = np.concatenate([first_ids + n * (common[group] == ends),
+                                2 * n + second_ids + m * (common[second_group] == second_ends)])
+        groups = self._shown[shown[order]].tolist()
 
         word_ends = np.cumsum([len(word.encode()) for word in words])
         a, b, c, d = ([0, *np.searchsorted(e, word_ends, "right").tolist()] for e in (ends, second_ends, common, cuts))
@@ -124,21 +128,24 @@ class SpanAligner:
 
     def align(self, texts: list[str]) -> Iterator[list[Aligned] | None]:
         """Each text's words, aligned; None for empty texts and those that a vocabulary can't spell out."""
-        known = self._known
-        if len(known) >= CACHED_WORDS:
-            known.clear()
+        if len(self._known) >= CACHED_WORDS:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
         split = self._between_words.split if self.splits else lambda text: [text]
         texts = [split(" " + text) if text else [] for text in texts]
-        found = [list(map(known.get, words)) for words in texts]
-        new = {words[i] for words, have in zip(texts, found) if None in have for i, a in enumerate(have) if a is None}
+        new = set(chain.from_iterable(texts)).difference(known)
+        if older:
+            seen = new.intersection(older)
+            known.update(zip(seen, map(older.__getitem__, seen)))
+            new -= seen
         # Words with white space at an end can't stand side by side without becoming other words.
         joined = [word for word in new if self.splits and self._joins(word)]
         calls = [joined[i:i + WORDS_PER_CALL] for i in range(0, len(joined), WORDS_PER_CALL)]
         for words in (*calls, *([word] for word in new.difference(joined))):
             known.update(zip(words, self.align_words(words)))
-        for words, have in zip(texts, found):
-            have = [a or known[words[i]] for i, a in enumerate(have)] if None in have else have
-            yield None if not have or UNKNOWN in have else have
+        for words in texts:
+            found = list(map(known.__getitem__, words))
+            yield None if not found or UNKNOWN in found else found
         for word in new:
             if len(word) > LONGEST_CACHED_WORD:
                 del known[word]
