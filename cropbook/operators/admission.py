@@ -104,6 +104,15 @@ def select_files_to_load(classified: DataFrame, sheet_rows: DataFrame) -> DataFr
     return first.select("_first.*")
 
 
+def select_corrected_files(classified: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Readable files whose name was loaded before; of several sharing a name (ignoring case), the newest."""
+    readable = (classified.where(F.col("status") == ALREADY_LOADED)
+                .join(decode_errors(sheet_rows), "path", "left_anti"))
+    newest = (readable.groupBy(F.lower("file_name").alias("_name_key"))
+              .agg(F.max_by(F.struct(*readable.columns), F.struct("modified_at", "path")).alias("_newest")))
+    return newest.select("_newest.*")
+
+
 def dry_run_status(classified: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Admission status as an ingest would decide it, per landing file.
 

@@ -23,6 +23,7 @@ from cropbook.operators import admission as A
 from cropbook.operators import sheets as S
 from cropbook.operators.partitioning import SHEET_ROW_KEYS, needs_spreading, spread
 from cropbook.plans.store import FactStore
+from cropbook.session import store_rows
 
 HARVEST_STORED = ("row_id", "file_id", "stamp", "farm", "product_code", "sheet", "plot",
                   "harvest_date", "picker", "harvest_kg", "residue_kg", "production_order_no",
@@ -33,6 +34,8 @@ FORECAST_STORED = (("row_id", "file_id", "stamp", "farm", "product_code", "sheet
                     "product_name", "category_name") + T.FORECAST_QTY_COLUMNS)
 LEDGER_STORED = ("file_id", "stamp", "farm", "file_name")
 REJECT_COLUMNS = ("path", "file_name", "stamp", "sheet_name", "row_no", "reason")
+RELOAD_COLUMNS = ("path", "stamp", "removed_harvest_rows", "removed_movement_rows", "removed_forecast_rows",
+                  "added_harvest_rows", "added_movement_rows", "added_forecast_rows")
 RESULT_COLUMNS = ("path", "file_name", "stamp", "farm", "file_id", "harvest_rows",
                   "movement_rows", "forecast_rows", "rejected_rows")
 
@@ -164,8 +167,8 @@ class IngestRun:
             df.unpersist()
         self._persisted.clear()
 
-    def write(self, store: FactStore, batch_id: str | None = None,
-              stop_before_publishing: bool = False, more: dict[str, DataFrame] | None = None) -> str:
+    def write(self, store: FactStore, stop_before_publishing: bool = False,
+              more: dict[str, DataFrame] | None = None) -> str:
         """Append this run, with ``more`` tables, to the store and publish it; returns the batch id."""
         self.persist()
         try:
@@ -178,7 +181,7 @@ class IngestRun:
                 "ingest_results": self.results(),
                 "file_ledger": self.ledger_rows(),
                 **(more or {}),
-            }, batch_id, stop_before_publishing)
+            }, stop_before_publishing)
         finally:
             self.unpersist()
 
@@ -217,6 +220,53 @@ def retry_rejected_rows(store: FactStore, files: DataFrame, sheet_rows: DataFram
         run.unpersist()
 
 
+def replace_corrected_files(store: FactStore, files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
+                            commercial_products: DataFrame, categories: DataFrame,
+                            stop_before_publishing: bool = False, **kw) -> str:
+    """Replace the stored lines of workbooks that were corrected and uploaded again; returns the batch id.
+
+    The ledger keeps a name from being loaded twice, so an ingest skips such uploads.  Here the
+    newest upload of each name takes the place of the lines, and the rejects, stored for that name;
+    one that yields no line replaces nothing.  New lines carry the id of the file's ledger row.
+    ``replaced_files`` is published together with them, so readers see a file's old lines or
+    its new ones.  ``reload_results`` tells how many lines each upload removed and added.
+    """
+    run = run_from_store(store, files, sheet_rows, products, commercial_products, categories, **kw)
+    run.to_load = A.select_corrected_files(run.classified, sheet_rows)
+    run.persist()
+    try:
+        counts = {"harvest": "harvest_rows", "movement": "movement_rows", "forecast": "forecast_rows"}
+        added = run.results().withColumn("name_key", F.lower("file_name")).where(
+            " + ".join(counts.values()) + " > 0").select(
+            "path", "stamp", "name_key", F.col("file_id").alias("own_id"),
+            *[F.col(c).alias(f"added_{c}") for c in counts.values()])
+        ledger = store.read("file_ledger").select(F.lower("file_name").alias("name_key"), "file_id")
+        loaded = store_rows(added.join(ledger, "name_key").groupBy(*added.columns).agg(
+            F.min("file_id").alias("file_id"), F.collect_set("file_id").alias("file_ids")), "corrected-files")
+        replaced = loaded.select("path", "name_key", "stamp", F.explode("file_ids").alias("file_id"))
+        results = loaded
+        for name, column in counts.items():
+            removed = (store.read(f"{name}_lines").join(replaced.select("path", "file_id"), "file_id")
+                       .groupBy("path").agg(F.count(F.lit(1)).alias(f"removed_{column}")))
+            results = results.join(removed, "path", "left").fillna(0, f"removed_{column}")
+
+        ids = loaded.select(F.col("own_id").alias("file_id"), F.col("file_id").alias("_ledger_id"))
+
+        def under_ledger_id(lines: DataFrame) -> DataFrame:
+            return lines.join(ids, "file_id").withColumn("file_id", F.col("_ledger_id")).select(*lines.columns)
+
+        return store.append_batch({
+            "harvest_lines": under_ledger_id(run.harvest_lines()),
+            "movement_lines": under_ledger_id(run.movement_lines()),
+            "forecast_lines": under_ledger_id(run.forecast_lines()),
+            "rejects": run.load_rejects.select(*REJECT_COLUMNS).join(loaded.select("path"), "path", "left_semi"),
+            "replaced_files": replaced.select("file_id", "name_key", "stamp"),
+            "reload_results": results.select(*RELOAD_COLUMNS),
+        }, stop_before_publishing)
+    finally:
+        run.unpersist()
+
+
 # --- jobs over a folder of tables -------------------------------------------------------------
 
 def _run(spark, tables_dir: str, store: FactStore | None = None, **kw) -> IngestRun:
@@ -275,6 +325,15 @@ def collect_rejects(spark, tables_dir: str, warehouse: str | None = None) -> Dat
     return rows.select("path", "sheet_name", "row_no", "reason")
 
 
+def reload_corrected_workbooks(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored lines of corrected workbooks; per upload, the lines it removed and added."""
+    from cropbook.sources.tables import Tables
+    store, t = _store(spark, tables_dir, warehouse), Tables(spark, tables_dir)
+    batch = replace_corrected_files(store, t.landing_files, t.sheet_cells, t.products, t.commercial_products,
+                                    t.categories)
+    return store.batch("reload_results", batch).select(*RELOAD_COLUMNS)
+
+
 SINK_TABLES = ("file_ledger", "harvest_lines", "movement_lines", "forecast_lines", "rejects")
 
 
@@ -291,6 +350,15 @@ def sink_append_tables(spark, tables_dir: str, warehouse: str | None = None) ->
                                        "rows_after bigint")
 
 
+def undo_run(store: FactStore, run_id: str) -> DataFrame:
+    """Take one ingest run back out of the stored tables; each table's rows before and after, and those removed."""
+    before = {name: (store.count(name), store.batch(name, run_id).count()) for name in SINK_TABLES}
+    store.undo(run_id)
+    rows = [(name, *before[name], store.count(name)) for name in SINK_TABLES]
+    return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, "
+                                             "rows_after bigint")
+
+
 def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show that a run is visible completely or not at all.
 
@@ -312,7 +380,7 @@ def publish_batch(spark, tables_dir: str, warehouse: str | None = None) -> DataF
     after_retry = {name: store.count(name) for name in tables}
     orphans = {}
     for name in tables:
-        orphans[name] = store.stored_rows(name).where(F.col("batch_id") == failed).count()
+        orphans[name] = store.stored_rows(name).where(F.col("run_id") == failed).count()
     rows = [(name, failed, new_id, before[name], after_failure[name], after_retry[name], orphans[name])
             for name in tables]
     return spark.createDataFrame(rows, "table_name string, failed_batch string, published_batch string, "

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cropbook.functions.names import stamp_to_date
 from cropbook.operators import checks
-from cropbook.plans.store import VersionedTable
+from cropbook.plans.store import FACT_TABLES, FactStore, VersionedTable
 from cropbook.session import fresh_work_dir
-from cropbook.sources.tables import Tables, read_table
+from cropbook.sources.tables import Tables
 
 HARVEST_COLUMNS = ("row_id", "file_id", "stamp", "farm", "product_code", "sheet", "plot",
                    "harvest_date", "picker", "harvest_kg", "residue_kg", "production_order_no",
@@ -32,24 +32,24 @@ def backfill_harvest_date(spark: SparkSession, tables_dir: str, output: str | No
     return table.read().select(*HARVEST_COLUMNS)
 
 
-def compact_stored_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def compact_stored_facts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the fact tables without the copies of retried appends, in few files per report day.
 
-    Each table is published as a new version below ``output``, built from the version
-    there or else from ``tables_dir``; readers see the old or the new one.  Lines with
-    different row ids all stay.  Returns the rows of each table and day before and after.
+    Works on the warehouse that the ingest and the reports use, so they read the new
+    files from then on.  Lines with different row ids all stay.  Returns the rows of each table
+    and day before and after.
     """
-    output = output or fresh_work_dir(spark, "compacted")
+    store = FactStore(spark, warehouse or fresh_work_dir(spark, "warehouse"), base_dir=tables_dir)
     counts = []
-    for name in ("harvest_lines", "movement_lines", "forecast_lines"):
-        table = VersionedTable(spark, f"{output}/{name}")
-        given = read_table(spark, tables_dir, name)
-        dated = given.withColumn("report_date", stamp_to_date("stamp"))
-        before = table.read(dated.schema) or dated
-        table.publish(before.dropDuplicates(["row_id"]).hint("rebalance", F.col("report_date")), "report_date")
-        for rows, sign in ((before, "rows_before"), (table.read(dated.schema), "rows_after")):
-            counts.append(rows.groupBy("report_date").agg(F.count(F.lit(1)).alias(sign))
-                          .withColumn("table_name", F.lit(name)))
+
+    def count_days(column: str) -> None:
+        for name in FACT_TABLES:
+            counts.append(store.read(name).groupBy(stamp_to_date("stamp").alias("report_date"))
+                          .agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(name)))
+
+    count_days("rows_before")
+    store.compact()
+    count_days("rows_after")
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
     return merged.groupBy("table_name", "report_date").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_before", "rows_after")])

@@ -1,14 +1,13 @@
 """What readers see of a warehouse when runs stop halfway, and which files a report opens."""
 
 import os
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cropbook.operators import report as R
 from cropbook.plans import ingest
-from cropbook.plans.store import MARKERS, TABLE_COLUMNS, FactStore
+from cropbook.plans.store import SNAPSHOTS, TABLE_COLUMNS, FactStore
 from cropbook.sources.tables import Tables
 from cropbook.streaming import ingest as stream
 
@@ -37,29 +36,33 @@ def test_a_run_stopped_after_its_ledger_is_loaded_once_by_the_next(spark, sf0001
     assert _counts(store) == _counts(loaded)
 
 
-def test_tables_without_markers_are_no_empty_ledger(spark, sf0001, loaded, tmp_path):
+def test_tables_without_a_snapshot_are_no_empty_ledger(spark, sf0001, loaded, tmp_path):
     root = tmp_path / "warehouse"
     root.mkdir()
     os.symlink(loaded.location("file_ledger"), root / "file_ledger")
-    with pytest.raises(FileNotFoundError, match=MARKERS):
+    with pytest.raises(FileNotFoundError, match=SNAPSHOTS):
         FactStore(spark, str(root), base_dir=sf0001).read("file_ledger")
 
 
 def test_one_day_opens_only_its_own_files(spark, sf0001, loaded):
     t = Tables(spark, sf0001)
-    reports = stream.ReportRefresher(loaded, t.products, t.categories).reports(["20160415"])
-    plan = reports._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"PartitionFilters: \[[^\]]*report_date", plan)) == 3
+    facts = ("harvest_lines", "movement_lines", "forecast_lines")
+    files = loaded.snapshot().files
+    day = max(f.day for f in files if f.table == "harvest_lines")
+    for name in facts:
+        opened = [f for f in loaded.read(name, [day.replace("-", "")]).inputFiles() if "batch_id=" in f]
+        assert sorted(f.rsplit("/", 1)[1] for f in opened) == sorted(
+            f.path.rsplit("/", 1)[1] for f in files if f.table == name and f.day == day)
+    reports = stream.ReportRefresher(loaded, t.products, t.categories).reports([day.replace("-", "")])
     whole = R.daily_report(loaded.read("harvest_lines"), loaded.read("movement_lines"),
-                           loaded.read("forecast_lines"), t.products, t.categories, "2016-04-15")
+                           loaded.read("forecast_lines"), t.products, t.categories, day)
     assert sorted(reports.drop("report_date").collect()) == sorted(whole.select(*stream.REPORT_COLUMNS).collect())
 
 
 def test_few_files_per_table_and_day(loaded):
-    for name in ("harvest_lines", "movement_lines", "forecast_lines"):
-        for day in os.scandir(loaded.location(name)):
-            if day.is_dir():
-                assert len([f for f in os.listdir(day.path) if f.endswith(".parquet")]) <= 2
+    files = [(f.table, f.day) for f in loaded.snapshot().files]
+    assert {"harvest_lines", "movement_lines", "forecast_lines"} < {table for table, _ in files}
+    assert max(map(files.count, files)) <= 2
 
 
 def test_a_replayed_batch_refreshes_reports_that_a_crash_left_old(spark, sf0001, tmp_path):
