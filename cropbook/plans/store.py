@@ -219,6 +219,14 @@ class FactStore:
             F.max("batch_id").alias("_since"))
         return rows.join(newest, (column == F.col("_replaced")) & (F.col("batch_id") < F.col("_since")), "left_anti")
 
+    def read_newest(self, name: str, *keys: str) -> DataFrame:
+        """Of a table's rows with the same keys, the one that was written last."""
+        rows = self._visible(self.snapshot(), name)
+        columns = [c for c in rows.columns if c not in ("run_id", "batch_id", "report_date")]
+        newest = rows.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(
+            F.max_by(F.struct(*columns), "batch_id").alias("_newest"))
+        return newest.select("_newest.*")
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 
