@@ -131,69 +131,84 @@ def dry_run_status(classified: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 # --- Historical ledger test: the new name as a case-insensitive regular expression ---
 
-# Length of the literal fragments used to find candidate ledger names.
+# Longest literal fragments used to find candidate ledger names.
 GRAM = 6
-# Characters that make a name more than literals, '.', groups and end anchors.
-_COMPLEX_CHARS = r"[\\\[\]{}*+?|\n\r\x{85}\x{2028}\x{2029}]"
+# The parts of an expression: brackets, escapes, repetition counts, literal braces and single characters.
+_PARTS = r"(?s)(\[\^?\]?[^\]]*\]|\\.|\{\d+(?:,\d*)?\}|\{(?!\d)|.)"
+_REPEAT = r"(?:[*+?]|\{\d+(?:,\d*)?\})"
+# Repetitions of nothing or of repetitions, and empty branches, aren't POSIX expressions.
+_INVALID = rf"(?:^|[(|]|{_REPEAT}){_REPEAT}|(?:^|[(|])\||\|(?:\)|$)"
 
 
-def _grams(text: Column, n: int = GRAM) -> Column:
-    """All substrings of length n (empty when the text is shorter)."""
-    return F.when(F.length(text) >= n,
-                  F.transform(F.sequence(F.lit(1), F.length(text) - (n - 1)),
-                              lambda i: text.substr(i, F.lit(n)))).otherwise(F.array())
+def _posix_parts(name: Column) -> tuple[Column, Column]:
+    """A POSIX expression as a Java one, and the same with brackets and escapes as wildcards."""
+    parts = F.regexp_extract_all(name, F.lit(_PARTS), F.lit(1))
+
+    def to_java(part: Column) -> Column:
+        # Only POSIX takes '{' before other characters than digits, and '\\' or '[' in brackets, literally.
+        inner = F.regexp_replace(part.substr(F.lit(2), F.length(part)), r"[\\\[&]", r"\\$0")
+        escaped = part.substr(2, 1)
+        return (F.when(part == "{", F.lit("\\{"))
+                .when(part == "$", F.lit("\\z"))
+                .when(part.startswith("[") & (F.length(part) > 1), F.concat(F.lit("["), inner))
+                .when(part.startswith("\\") & escaped.rlike("[A-Za-z0-9]"), escaped)
+                .otherwise(part))
+
+    def to_wildcard(part: Column) -> Column:
+        return F.when(part.rlike(r"(?s)^[\[\\].") & (F.length(part) > 1), F.lit(".")).otherwise(part)
+
+    return F.array_join(F.transform(parts, to_java), ""), F.array_join(F.transform(parts, to_wildcard), "")
+
+
+def _literal_runs(plain: Column) -> Column:
+    """Texts that every match of an expression must contain; none where it has branches or repeated groups."""
+    once = F.regexp_replace(plain, r"(?s).(?:[*?]|\{\d+(?:,\d*)?\})|\+", ".")
+    # A character repeated at least once stays, what follows it starts a new run.
+    once = F.regexp_replace(once, r"[()]", "")
+    runs = F.filter(F.split(F.lower(once), r"[.^$]", -1), lambda run: F.length(run) > 0)
+    return F.when(plain.rlike(r"\||\)(?:[*?]|\{\d)"), F.array().cast("array<string>")).otherwise(runs)
+
+
+def _grams(text: Column, size: Column | int) -> Column:
+    """All substrings of a length (empty when the text is shorter)."""
+    size = F.lit(size) if isinstance(size, int) else size
+    return F.when(F.length(text) >= size,
+                  F.transform(F.sequence(F.lit(1), F.length(text) - size + 1),
+                              lambda i: text.substr(i, size))).otherwise(F.array().cast("array<string>"))
 
 
 def anti_join_loaded_files_compat(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Landing files whose name, read as a case-insensitive regex, matches inside no
+    """Landing files whose name, read as a case-insensitive POSIX regular expression, matches inside no
     ledger name.  A name that is not a valid expression counts as not loaded.
 
-    Names made of literals, '.', parentheses, a leading '^' and a trailing '$'
-    are matched through an index of ledger substrings: a match must contain
-    the name's literal runs, so each name is joined only with ledger names
-    sharing its rarest literal fragment, and each candidate pair is confirmed
-    with the expression itself.  A '$' before consuming characters or a '^'
-    after them can never match.  Other valid expressions are checked against
-    every ledger name.
+    A match must contain the literal texts of the expression.  So each name is joined
+    only with the ledger names that share its rarest literal fragment of up to ``GRAM`` characters, and
+    each candidate is confirmed with the expression itself.  Only a name without any
+    literal character that must occur is confirmed against every ledger name.
     """
-    cand = files.select("path", names.file_name_of("path").alias("file_name"))
-    pattern = F.concat(F.lit("(?iu)"), F.col("file_name"))
-    valid = F.expr("try_reflect('java.util.regex.Pattern', 'compile', concat('(?iu)', file_name))")
-    cand = (cand.withColumn("_valid", valid.isNotNull())
-            .withColumn("_pattern", pattern)
-            .withColumn("_complex", F.col("file_name").rlike(_COMPLEX_CHARS))
-            .withColumn("_core", F.regexp_replace("file_name", r"[()]", "")))
-    core = F.col("_core")
-    dead = core.rlike(r"\$.*[^$^]") | core.rlike(r"[^$^].*\^")
-    body = F.regexp_replace(F.regexp_replace(core, r"^\^+", ""), r"\$+$", "")
-    cand = cand.withColumn("_dead", ~F.col("_complex") & dead).withColumn("_body", body)
-
-    ledger_names = ledger.select(F.col("file_name").alias("ledger_name")).where(
-        F.col("ledger_name").isNotNull()).distinct()
-
-    simple = cand.where(F.col("_valid") & ~F.col("_complex") & ~F.col("_dead"))
-    runs = F.filter(F.split(F.lower(F.col("_body")), r"\.", -1), lambda r: F.length(r) >= GRAM)
-    simple = simple.withColumn("_runs", runs)
-    indexed = simple.where(F.size("_runs") > 0)
-    short = simple.where(F.size("_runs") == 0)
-
-    ledger_grams = (ledger_names.select("ledger_name", F.explode(
-        F.array_distinct(_grams(F.lower("ledger_name")))).alias("gram")))
+    named = files.select("path", names.file_name_of("path").alias("file_name"))
+    java, plain = _posix_parts(F.col("file_name"))
+    cand = named.withColumns({"_java": F.concat(F.lit("(?ius)"), java), "_plain": plain})
+    valid = F.expr("try_reflect('java.util.regex.Pattern', 'compile', _java)").isNotNull()
+    cand = cand.where(valid & ~F.col("_plain").rlike(_INVALID)).withColumn("_runs", _literal_runs(F.col("_plain")))
+    longest = F.coalesce(F.array_max(F.transform("_runs", lambda run: F.length(run))), F.lit(0))
+    cand = cand.select("path", "_java", "_runs", F.least(F.lit(GRAM), longest).alias("_size"))
+
+    # At most GRAM + 1 different sizes.
+    sizes = [row[0] for row in cand.select("_size").distinct().collect()]
+    if not sizes:
+        return named
+    name = F.lower("ledger_name")
+    fragments = [_grams(name, size) if size else F.array(F.lit("")) for size in sizes]
+    ledger_grams = (ledger.select(F.col("file_name").alias("ledger_name")).where("ledger_name is not null").distinct()
+                    .select("ledger_name", F.explode(F.array_distinct(F.flatten(F.array(*fragments)))).alias("gram")))
     gram_counts = ledger_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("gram_count"))
-    name_grams = (indexed.select("path", "_pattern", F.explode(
-        F.array_distinct(F.flatten(F.transform("_runs", lambda r: _grams(r))))).alias("gram")))
-    rarest = (name_grams.join(gram_counts, "gram", "inner")
-              .groupBy("path", "_pattern")
-              .agg(F.min_by("gram", F.struct("gram_count", "gram")).alias("gram")))
-    indexed_hits = (rarest.join(ledger_grams, "gram", "inner")
-                    .where(F.expr("ledger_name rlike _pattern"))
-                    .select("path"))
-
-    others = (cand.where(F.col("_valid") & F.col("_complex"))
-              .select("path", "_pattern")
-              .unionByName(short.select("path", "_pattern")))
-    other_hits = (ledger_names.join(broadcast_if_small(others),
-                                    F.expr("ledger_name rlike _pattern"), "inner")
-                  .select("path"))
-    hits = indexed_hits.unionByName(other_hits).distinct()
-    return cand.select("path", "file_name").join(hits, "path", "left_anti")
+    own = F.when(F.col("_size") == 0, F.array(F.lit(""))).otherwise(
+        F.flatten(F.transform("_runs", lambda run: _grams(run, F.col("_size")))))
+    name_grams = cand.select("path", "_java", F.explode(F.array_distinct(own)).alias("gram"))
+    # A fragment that no ledger name holds rules the name out, whatever its other fragments.
+    rarest = (name_grams.join(gram_counts, "gram", "left")
+              .groupBy("path", "_java")
+              .agg(F.min_by("gram", F.struct(F.coalesce("gram_count", F.lit(0)), F.col("gram"))).alias("gram")))
+    hits = rarest.join(ledger_grams, "gram").where(F.expr("ledger_name rlike _java")).select("path").distinct()
+    return named.join(hits, "path", "left_anti")

@@ -59,6 +59,19 @@ def test_compat_matches_brute_force_on_odd_names(spark):
     assert "京农场2016022312每日采收表.xls" not in got
 
 
+def test_compat_reads_names_as_posix_expressions(spark):
+    # Made-up names, and whether a POSIX expression like them occurs in a ledger name.
+    ledger = ["a{b}每日采收表.xls", "x12y每日采收表.xls", "tab.xls", "ab12", "d5", "aab\\c"]
+    loaded = {"a{b}每日采收表.xls": True, "x[0-9]+y": True, "x[0-9]{2}y每日": True, "x[0-9]{3}y": False, "(?:tab)": False,
+              "tab*?": False, "*tab": False, "tab|": False, "(zz|ta)b": True, "(zz)*tab": True, "tab$": False, "ab12$": True,
+              "\\d5": True, "\\d1": False, "[\\]c": True, "q?tab": True, "t{0,1}ab.x": True, "...": True, "(a)(b)12": True,
+              "a+b\\\\c": True, "{": True, "12}": False, "[z": False}
+    files = spark.createDataFrame([(f"file:/landing/d/{n}",) for n in loaded], "path string")
+    got = {r.file_name for r in A.anti_join_loaded_files_compat(
+        files, spark.createDataFrame([(n,) for n in ledger], "file_name string")).collect()}
+    assert got == {name for name, found in loaded.items() if not found}
+
+
 def test_exact_anti_join_ignores_case_only(spark):
     files = spark.createDataFrame([(f"file:/landing/d/{n}",) for n in LANDING], "path string")
     ledger = spark.createDataFrame([(n,) for n in LEDGER], "file_name string")
