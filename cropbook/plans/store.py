@@ -10,7 +10,8 @@ A ``FactStore`` keeps the tables of one warehouse folder:
 * ``recovered_rows`` - rejected rows that a later run could load; they leave ``rejects``;
 * ``replaced_files`` - files whose earlier lines a corrected upload replaced; readers skip those lines;
 * ``reload_results`` - per corrected upload, the lines it removed and added;
-* ``seen_files`` - every file found in a landing folder, with its status.
+* ``seen_files`` - every file found in a landing folder, with its status;
+* ``daily_reports`` - the daily product report of every day, kept current by the ingest stream.
 
 Each change writes Parquet files to folders of its own, partitioned by
 ``report_date``.  Its last step writes the next snapshot, ``_snapshots/<number>``: one
@@ -39,6 +40,7 @@ from pyspark.sql.types import StructType
 
 from cropbook import templates as T
 from cropbook.functions.names import stamp_to_date
+from cropbook.operators.report import REPORT_MEASURES
 from cropbook.sources.tables import read_table
 
 LEDGER = "file_ledger"
@@ -75,6 +77,8 @@ TABLE_COLUMNS = {
                     for kind in ("harvest", "movement", "forecast")]),
     "seen_files": "path string, modified_at timestamp, size_bytes bigint, stamp string, status string, "
                   "sheet_rows bigint",
+    "daily_reports": f"seq int, {_columns('string', 'product_code', 'product_name', 'category_name')}, "
+                     f"{_columns('decimal(38,3)', *REPORT_MEASURES)}",
     LEDGER: _columns("string", "file_id", "stamp", "farm", "file_name"),
 }
 
@@ -254,8 +258,10 @@ class FactStore:
         return batch
 
     def _write(self, name: str, df: DataFrame, batch: str) -> None:
+        if "report_date" not in df.columns or "stamp" in df.columns:
+            df = df.withColumn("report_date", stamp_to_date("stamp"))
         # Few files per day: small days share a task, and a large day is split.
-        df.withColumn("report_date", stamp_to_date("stamp")).drop("batch_id").hint(
+        df.drop("batch_id").hint(
             "rebalance", F.col("report_date")).write.partitionBy("report_date").parquet(
             f"{self.location(name)}/batch_id={batch}")
 
@@ -323,10 +329,20 @@ class FactStore:
         if old:
             self._swap(snapshot, batch, old)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition: str = "report_date") -> None:
-        """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.location(name)))
+    def replace_days(self, name: str, rows: DataFrame, days: list[str] | None = None) -> None:
+        """Put ``rows``, which have a ``report_date``, in place of a table's days (``yyyyMMdd``), or of all.
+
+        Readers see a day's old rows or its new ones; a day without new rows becomes empty.
+        """
+        snapshot = self.snapshot()
+        batch = self._new_batch(snapshot)
+        self._write(name, rows, batch)
+        dates = days and {str(dt.datetime.strptime(day, "%Y%m%d").date()) for day in days}
+        self._swap(snapshot, batch, [f for f in snapshot.files if f.table == name and (days is None or f.day in dates)])
+
+    def read_dated(self, name: str) -> DataFrame:
+        """Visible rows with their ``report_date``."""
+        return self._visible(self.snapshot(), name).drop("run_id", "batch_id")
 
 
 class VersionedTable:
