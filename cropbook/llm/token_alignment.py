@@ -30,7 +30,7 @@ from cropbook.sources.tables import read_table
 CACHED_WORDS = 250_000
 #: Longer words, such as sentences written without spaces, are aligned anew each time.
 LONGEST_CACHED_WORD = 64
-WORDS_PER_CALL = 1000
+WORDS_PER_CALL = 200
 #: Documents are handed on in blocks of about this many different links per document.
 BLOCK_LINKS = 4_000_000
 
