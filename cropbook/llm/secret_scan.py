@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from math import log10
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +25,8 @@ KINDS = ("assign", "access", "hex", "guess")
 
 #: Words before a value that say it is a credential.
 CONTEXT = re.compile(r"""(?ai)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key"""
-                     r"""|credentials?|bearer)["']?(?:\x20*[:=]+>?\x20*|\x20+is\x20+)(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""")
+                     r"""|credentials?|bearer)["']?(?:\x20*[:=]+>?\x20*|\x20+is\x20+)(?:"([^"\n]+)"|'([^'\n]+)'"""
+                     r"""|([^\s"',;<>]*[^\s"',;<>)\]}]))""")
 #: Guesses, as a power of ten, from which a value counts as a secret.
 HARD_TO_GUESS = 10.0
 #: Words of the corpus that count as easy to guess, at most; about 10 MB in each Python worker.
@@ -128,19 +132,19 @@ def find_spans(text: str, ranks: Mapping[str, int] = _RANKS) -> list[tuple[str,
 
     Spans of the fixed patterns always count.  Values after a credential word
     are added where no such span covers them whole and they are hard to guess.
-    A value that a fixed pattern covers in part is a secret to its end.
+    Values without quotes end before markup and closing brackets.  The time taken grows with the text's length.
     """
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found = []
+    spans.sort(key=itemgetter(1))
+    starts, reached, found = [a for _, a, _ in spans], list(accumulate((b for *_, b in spans), max)), []
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if end - start < 6 or any(a <= start and end <= b for _, a, b in spans):
-            continue
-        if any(a < end and start < b for _, a, b in spans) \
-                or guess_cost(m[m.lastindex], ranks) >= HARD_TO_GUESS:
+        before = bisect_right(starts, start)
+        covered = before and reached[before - 1] >= end
+        if end - start >= 6 and not covered and guess_cost(m[m.lastindex], ranks) >= HARD_TO_GUESS:
             found.append(("guess", start, end))
     return sorted(spans + found, key=lambda s: (s[1], KINDS.index(s[0])))
 
