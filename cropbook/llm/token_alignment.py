@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from cropbook.session import store_rows
 from cropbook.sources.tables import read_table
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 #: Longer words, such as sentences written without spaces, are aligned anew each time.
 LONGEST_CACHED_WORD = 64
 WORDS_PER_CALL = 200
@@ -58,8 +58,8 @@ class SpanAligner:
     """Aligns texts word by word, and remembers the words."""
 
     #: A single space between other characters starts a new word.
-    _between_words = re.compile(r"(?<=\S)(?= \S)")
-    _joins = re.compile(r" \S(.*\S)?", re.DOTALL).fullmatch
+    _between_words = re.compile(r" (?<=\S )(?=\S)")
+    _joins = re.compile(r"\S(.*\S)?", re.DOTALL).fullmatch
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
         self.first = Tokenizer.from_file(byte_vocabulary)
@@ -86,8 +86,8 @@ class SpanAligner:
         self._older: dict[str, Aligned] = {}
 
     def align_words(self, words: list[str]) -> list[Aligned]:
-        """Align words, each with its leading space; UNKNOWN for those that a vocabulary can't spell out."""
-        text = "".join(words)
+        """Align words, each with a space before it; UNKNOWN for those that a vocabulary can't spell out."""
+        text = " " + " ".join(words)
         raw = text.encode()
         first, second = self.first.encode(text, add_special_tokens=False), self.second.encode(
             text[1:], return_type="proto").pieces
@@ -120,7 +120,7 @@ class SpanAligner:
                                 2 * n + second_ids + m * (common[second_group] == second_ends)])
         groups = self._shown[shown[order]].tolist()
 
-        word_ends = np.cumsum([len(word.encode()) for word in words])
+        word_ends = np.cumsum([1 + len(word.encode()) for word in words])
         a, b, c, d = ([0, *np.searchsorted(e, word_ends, "right").tolist()] for e in (ends, second_ends, common, cuts))
         links = links.astype("<i8").tobytes()
         return [(a[i] - a[i - 1], b[i] - b[i - 1], c[i] - c[i - 1], "".join(groups[a[i - 1] + b[i - 1]:a[i] + b[i]]),
@@ -132,7 +132,7 @@ class SpanAligner:
             self._older, self._known = self._known, {}
         known, older = self._known, self._older
         split = self._between_words.split if self.splits else lambda text: [text]
-        texts = [split(" " + text) if text else [] for text in texts]
+        texts = [split(text) if text else [] for text in texts]
         new = set(chain.from_iterable(texts)).difference(known)
         if older:
             seen = new.intersection(older)
