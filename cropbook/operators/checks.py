@@ -153,6 +153,44 @@ def sheet_total_mismatch(movements: DataFrame) -> DataFrame:
             .withColumn("diff_kg", (F.col("total_kg") - F.col("parts_kg")).cast(SUM)))
 
 
+# Check -> the two places, (sheet number, summed columns), that report the same kilograms.
+SHEET_PAIRS = {
+    "premium processed": ((2, ("processed_kg",)), (4, ("local_in_kg",))),
+    "commercial processed": ((3, ("processed_kg",)), (6, ("local_in_kg",))),
+    "premium received": ((5, ("transfer_in_kg",)), (4, ("transfer_in_kg",))),
+    "commercial received": ((7, ("transfer_in_kg",)), (6, ("transfer_in_kg",))),
+    "premium out": ((8, ("out_kg",)), (4, ("out_kg",))),
+    "commercial out": ((11, ("out_kg",)), (6, ("out_kg",))),
+    "group sales": ((9, ("vip_kg", "catering_kg", "gift_kg")), (8, ("group_out_kg",))),
+    "premium sent": ((10, ("transfer_out_kg",)), (8, ("transfer_out_kg",))),
+    "commercial sent": ((12, ("transfer_out_kg",)), (11, ("transfer_out_kg",))),
+    "direct sales": ((13, ("direct_out_kg",)), (11, ("direct_out_kg",))),
+}
+
+
+def cross_sheet_check(movements: DataFrame) -> DataFrame:
+    """Submissions whose sheets report the same kilograms differently.
+
+    All sides of all checks are conditional sums of one aggregation per farm, stamp and
+    product, so the lines are shuffled once whatever the number of checks.
+    """
+    columns = sorted({c for sides in SHEET_PAIRS.values() for _, cols in sides for c in cols})
+    lines = R.count_once(movements.select("row_id", "farm", "stamp", F.rtrim("product_code").alias("product_code"),
+                                          "sheet_no", *columns))
+
+    def side(sheet: int, cols: tuple[str, ...]) -> F.Column:
+        return F.when(F.col("sheet_no") == sheet, reduce(lambda a, b: a + b, [_z(c) for c in cols]))
+
+    sides = {f"{place}_{i}": side(*pair[place]) for i, pair in enumerate(SHEET_PAIRS.values()) for place in (0, 1)}
+    sums = lines.groupBy("farm", "stamp", "product_code").agg(*[_sum(expr, name) for name, expr in sides.items()])
+    checks = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(f"0_{i}").alias("first_kg"), F.col(f"1_{i}").alias("second_kg"))
+        for i, name in enumerate(SHEET_PAIRS)])).alias("c")
+    return (sums.select("farm", "stamp", "product_code", checks).select("farm", "stamp", "product_code", "c.*")
+            .where(F.col("first_kg") != F.col("second_kg"))
+            .withColumn("diff_kg", (F.col("first_kg") - F.col("second_kg")).cast(SUM)))
+
+
 def monthly_farm_harvest(harvest: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each day's latest harvest per farm and product, summed per farm, month and category."""
     latest = R.latest_per_farm_product(R.sum_harvest_per_submission(harvest), ("harvest_kg",))

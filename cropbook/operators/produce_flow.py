@@ -1,4 +1,4 @@
-"""Where produce goes: sales to buyers, losses, changed submissions and recalls."""
+"""Where produce goes: sales to buyers, losses, stores, forecasts, changed submissions and recalls."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from cropbook.templates import FARM_SUFFIX
 
 SUM = R.SUM_TYPE
 CHANNELS = ("vip", "catering", "gift")
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 LOSSES = ("harvest_kg", "waste_kg", "expired_kg", "transfer_loss_kg")
 COMPARED = ("harvest_kg", "premium_stock_kg", "premium_out_kg", "commercial_stock_kg", "commercial_out_kg",
             "forecast_kg")
@@ -103,6 +104,63 @@ def resubmission_changes(ledger: DataFrame, harvest: DataFrame, movements: DataF
             .where(F.coalesce("old_kg", F.lit(0)) != F.coalesce("new_kg", F.lit(0))))
 
 
+def supply_outlook(forecast: DataFrame) -> DataFrame:
+    """What all farms together expect to deliver per day and product, by their newest forecasts.
+
+    Each line is dealt out over the days it speaks of: one to five days ahead, and the
+    weekdays of the next calendar week.  A later submission replaces only the days it
+    has a forecast for, so a product it leaves out keeps its earlier one.
+    """
+    quantities = [f"day{n}_kg" for n in range(1, 6)] + [f"{day}_kg" for day in WEEKDAYS]
+    lines = (R.count_once(forecast.select("row_id", "farm", "stamp", F.rtrim("product_code").alias("product_code"),
+                                          *quantities))
+             .withColumn("date", names.stamp_to_date("stamp")).where(F.col("date").isNotNull()))
+    monday = F.next_day("date", "Mon")
+    # A Sunday's forecast for tomorrow is also next week's Monday.
+    on_monday = F.when(F.col("day1_kg").isNull() | (F.date_add("date", 1) != monday), F.col("mon_kg"))
+    targets = ([(F.date_add("date", n), F.col(f"day{n}_kg")) for n in range(1, 6)]
+               + [(F.date_add(monday, n), F.col(f"{day}_kg") if n else on_monday) for n, day in enumerate(WEEKDAYS)])
+    dealt = (lines.select("farm", "stamp", "product_code", F.explode(F.array(*[
+        F.struct(day.alias("target_date"), kg.alias("kg")) for day, kg in targets])).alias("t"))
+        .select("farm", "stamp", "product_code", "t.*").where(F.col("kg").isNotNull()))
+    keys = ("farm", "product_code", "target_date")
+    newest = (dealt.groupBy(*keys, "stamp").agg(F.sum("kg").cast(SUM).alias("kg"))
+              .groupBy(*keys).agg(F.max(F.struct("stamp", "kg")).alias("newest")))
+    return newest.groupBy("target_date", "product_code").agg(
+        F.sum("newest.kg").cast(SUM).alias("forecast_kg"), F.count(F.lit(1)).alias("farms"))
+
+
+def stock_by_age(movements: DataFrame) -> DataFrame:
+    """What each farm's stores still hold, by the day it came in, if the oldest always leaves first.
+
+    Nothing is replayed day by day.  What is left in the end is the largest surplus of inflow
+    over outflow that any last stretch of days has, and it consists of the newest arrivals.
+    The windows run over one row per day of a farm's product.
+    """
+    lines = R.count_once(movements.where(F.col("sheet_no").isin(4, 6)).select(
+        "row_id", "farm", "sheet_no", F.rtrim("product_code").alias("product_code"), "stamp", "opening_kg",
+        "local_in_kg", "transfer_in_kg", "out_kg", "expired_kg"))
+    kg = {c: F.coalesce(F.sum(c), F.lit(0)) for c in
+          ("opening_kg", "local_in_kg", "transfer_in_kg", "out_kg", "expired_kg")}
+    flows = {"opening": kg["opening_kg"], "came": kg["local_in_kg"] + kg["transfer_in_kg"],
+             "left": kg["out_kg"] + kg["expired_kg"]}
+    store = ("farm", "sheet_no", "product_code")
+    days = (lines.withColumn("entry_date", names.stamp_to_date("stamp")).where(F.col("entry_date").isNotNull())
+            .groupBy(*store, "entry_date", "stamp")
+            .agg(*[F.greatest(flow, F.lit(0)).cast(SUM).alias(name) for name, flow in flows.items()])
+            .groupBy(*store, "entry_date").agg(F.max(F.struct("stamp", *flows)).alias("last"))
+            .select(*store, "entry_date", *[f"last.{name}" for name in flows]))
+    whole = Window.partitionBy(*store)
+    onwards = whole.orderBy(F.desc("entry_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_day = F.col("entry_date") == F.min("entry_date").over(whole)
+    lots = days.withColumn("came", F.col("came") + F.when(first_day, F.col("opening")).otherwise(0))
+    surplus = lots.withColumns({"surplus": F.sum(F.col("came") - F.col("left")).over(onwards),
+                                "later": F.sum("came").over(onwards) - F.col("came")})
+    rest = F.max("surplus").over(whole) - F.col("later")
+    return (surplus.withColumn("left_kg", F.least("came", rest).cast(SUM)).where(F.col("left_kg") > 0)
+            .select(*store, "entry_date", "left_kg"))
+
+
 def _place(name: Column) -> Column:
     """A place's name without the farm suffix and outer white space; null if nothing is left."""
     cleaned = trim_text(F.replace(name, F.lit(FARM_SUFFIX), F.lit("")))

@@ -278,13 +278,41 @@ def product_lookup(products: DataFrame, commercial_products: DataFrame,
                     "product_name", "category_name"))
 
 
+def _in_catalogue() -> Column:
+    """Whether a ``product_lookup`` row is in the catalogue that ``catalogue`` names."""
+    return (F.when(F.col("catalogue") == T.PRODUCTS, F.col("in_products"))
+            .when(F.col("catalogue") == T.COMMERCIAL_PRODUCTS, F.col("in_commercial"))
+            .when(F.col("catalogue") == T.NAMED_PRODUCTS, F.col("named")))
+
+
 def check_catalogues(candidates: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``known``: the code is in the catalogue its layout checks."""
     joined = candidates.join(broadcast_if_small(lookup), "product_code", "left")
-    known = (F.when(F.col("catalogue") == T.PRODUCTS, F.col("in_products"))
-             .when(F.col("catalogue") == T.COMMERCIAL_PRODUCTS, F.col("in_commercial"))
-             .when(F.col("catalogue") == T.NAMED_PRODUCTS, F.col("named")))
-    return joined.withColumn("known", F.coalesce(known, F.lit(False)))
+    return joined.withColumn("known", F.coalesce(_in_catalogue(), F.lit(False)))
+
+
+def suggest_product_codes(lines: DataFrame, products: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For lines with an unknown code, the code whose product name is nearest to the name typed beside it.
+
+    ``lines`` has the ``catalogue`` its layout checks and ``typed_name``.  Nearest means the fewest
+    characters to insert, delete or replace; ties go to the smallest code.  Each different name is compared
+    once with the catalogue's names, however many lines it was typed in, and only the
+    nearest of each task's share is shuffled.
+    """
+    name = C.trim_text("product_name")
+    candidates = (products.select("product_code", name.alias("candidate_name")).where(F.col("candidate_name") != "")
+                  .join(broadcast_if_small(lookup.drop("product_name")), "product_code")
+                  .withColumn("catalogue", F.explode(F.array(*[
+                      F.lit(c) for c in (T.PRODUCTS, T.COMMERCIAL_PRODUCTS, T.NAMED_PRODUCTS)])))
+                  .where(_in_catalogue())
+                  .select("catalogue", "product_code", "candidate_name"))
+    nearest = (lines.select("catalogue", "typed_name").where(F.col("typed_name").isNotNull()).distinct()
+               .join(broadcast_if_small(candidates), "catalogue")
+               .groupBy("catalogue", "typed_name")
+               .agg(F.min(F.struct(F.levenshtein("typed_name", "candidate_name").alias("distance"),
+                                   F.col("product_code").alias("suggested_code"))).alias("nearest")))
+    return (lines.join(nearest, ["catalogue", "typed_name"], "left")
+            .select("path", "sheet_name", "row_no", "typed_name", "nearest.suggested_code", "nearest.distance"))
 
 
 def narrow_sheets(parsed: DataFrame) -> DataFrame:

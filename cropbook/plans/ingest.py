@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropbook import templates as T
+from cropbook.functions.cells import cell, trim_text
+from cropbook.functions.ids import make_file_id
 from cropbook.operators import admission as A
+from cropbook.operators import history as H
 from cropbook.operators import sheets as S
+from cropbook.operators.catalog import broadcast_if_small
 from cropbook.operators.partitioning import SHEET_ROW_KEYS, needs_spreading, spread
 from cropbook.plans.store import FactStore
 from cropbook.session import store_rows
@@ -69,8 +73,8 @@ class IngestRun:
         return A.select_files_to_load(self.classified, self.sheet_rows)
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Typed rows of the files this run loads.
+    def rows_to_load(self) -> DataFrame:
+        """Sheet rows of the files this run loads.
 
         With ``spread_rows`` (``sheet_rows`` being a plain table scan), rows
         that arrive in fewer partitions than there are cores are hash-spread
@@ -79,9 +83,12 @@ class IngestRun:
         rows = self.sheet_rows.join(self.to_load.select("path"), "path", "left_semi")
         if self.spread_rows and needs_spreading(self.sheet_rows):
             rows = spread(rows, *SHEET_ROW_KEYS)
-        parsed = S.parse_sheet_rows(rows, self.templates, self.require_documents,
-                                    compat=self.compat)
-        return parsed
+        return rows
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Typed rows of the files this run loads."""
+        return S.parse_sheet_rows(self.rows_to_load, self.templates, self.require_documents, compat=self.compat)
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -134,12 +141,10 @@ class IngestRun:
         return f.select(*_columns(f, FORECAST_STORED))
 
     def ledger_rows(self) -> DataFrame:
-        from cropbook.functions.ids import make_file_id
         return self.to_load.withColumn("file_id", make_file_id("file_name")).select(*LEDGER_STORED)
 
     def results(self) -> DataFrame:
         """Per loaded file: the fact rows it adds to each table and its rejects."""
-        from cropbook.functions.ids import make_file_id
         per_file = (self.facts.groupBy("path")
                     .agg(F.count(F.when(F.col("target") == T.HARVEST, 1)).alias("harvest_rows"),
                          F.count(F.when(F.col("target") == T.MOVEMENTS, 1)).alias("movement_rows"),
@@ -334,6 +339,47 @@ def reload_corrected_workbooks(spark, tables_dir: str, warehouse: str | None = N
     return store.batch("reload_results", batch).select(*RELOAD_COLUMNS)
 
 
+def suggest_product_codes(spark, tables_dir: str) -> DataFrame:
+    """A valid product code for each line an ingest would reject for its code, by the product name typed beside it."""
+    run = _run(spark, tables_dir)
+    typed = trim_text(cell("cells", F.col("code_pos") + 1))
+    lines = store_rows(run.checked.where(~F.col("known")).select(
+        "path", "sheet_name", "row_no", "catalogue", F.when(typed != "", typed).alias("typed_name")), "unknown-products")
+    return S.suggest_product_codes(lines, run.products, run.lookup)
+
+
+def historical_import_differences(spark, tables_dir: str) -> DataFrame:
+    """Quantities of the files an ingest would load that the historical importer would have stored differently."""
+    run = _run(spark, tables_dir)
+    run.to_load = run.to_load.where(F.col("stamp") >= T.TEMPLATE_V3.from_stamp)
+    return H.historical_import_differences(run.rows_to_load, run.lookup)
+
+
+def report_revisions(spark, tables_dir: str) -> DataFrame:
+    """How each day's product report changed from one upload date to the next.
+
+    Starts from the stored tables and adds the files an ingest would load on the UTC date
+    of their upload.  Stored lines are read only for the days that these files report on.
+    """
+    from cropbook.sources.tables import Tables
+    t, run = Tables(spark, tables_dir), _run(spark, tables_dir)
+    run.to_load = store_rows(run.to_load, "files-to-load")
+    run.facts = store_rows(run.facts.drop("cells", "error"), "new-lines")
+    upload_date = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
+    uploads = broadcast_if_small(run.to_load.select(make_file_id("file_name").alias("file_id"),
+                                                    upload_date.alias("upload_date")))
+    days = broadcast_if_small(run.to_load.select(F.col("stamp").substr(1, 8).alias("day")).distinct())
+
+    def with_uploads(stored: DataFrame, new: DataFrame) -> DataFrame:
+        before = stored.join(days, F.col("stamp").substr(1, 8) == F.col("day"), "left_semi")
+        return before.withColumn("upload_date", F.lit(None).cast("date")).unionByName(
+            new.join(uploads, "file_id"), allowMissingColumns=True)
+
+    return H.report_revisions(with_uploads(t.harvest_lines, run.harvest_lines()),
+                              with_uploads(t.movement_lines, run.movement_lines()),
+                              with_uploads(t.forecast_lines, run.forecast_lines()), t.products, t.categories)
+
+
 SINK_TABLES = ("file_ledger", "harvest_lines", "movement_lines", "forecast_lines", "rejects")
 
 

@@ -94,6 +94,11 @@ def sheet_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.sheet_total_mismatch(Tables(spark, tables_dir).movement_lines)
 
 
+def cross_sheet_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions in which two sheets report the same kilograms differently."""
+    return checks.cross_sheet_check(Tables(spark, tables_dir).movement_lines)
+
+
 def monthly_farm_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily latest harvest rolled up to farm, month and product category."""
     t = Tables(spark, tables_dir)

@@ -175,3 +175,28 @@ SELECT report_date, product_code, premium_stock_kg, commercial_stock_kg,
        AS DECIMAL(38,3)) AS commercial_stock_change_kg
 FROM t WHERE report_date IS NOT NULL
 """
+
+
+def _side(sheet: int, column: str) -> str:
+    return f"coalesce(sum({column}) FILTER (sheet_no = {sheet}), 0)"
+
+
+_SHEET_PAIRS = (
+    ("premium processed", _side(2, "processed_kg"), _side(4, "local_in_kg")),
+    ("commercial processed", _side(3, "processed_kg"), _side(6, "local_in_kg")),
+    ("premium received", _side(5, "transfer_in_kg"), _side(4, "transfer_in_kg")),
+    ("commercial received", _side(7, "transfer_in_kg"), _side(6, "transfer_in_kg")),
+    ("premium out", _side(8, "out_kg"), _side(4, "out_kg")),
+    ("commercial out", _side(11, "out_kg"), _side(6, "out_kg")),
+    ("group sales", f"{_side(9, 'vip_kg')} + {_side(9, 'catering_kg')} + {_side(9, 'gift_kg')}",
+     _side(8, "group_out_kg")),
+    ("premium sent", _side(10, "transfer_out_kg"), _side(8, "transfer_out_kg")),
+    ("commercial sent", _side(12, "transfer_out_kg"), _side(11, "transfer_out_kg")),
+    ("direct sales", _side(13, "direct_out_kg"), _side(11, "direct_out_kg")),
+)
+
+CROSS_SHEET_CHECK_SQL = "WITH l AS (SELECT DISTINCT ON (row_id) * FROM movement_lines)" + "\nUNION ALL\n".join(f"""
+SELECT farm, stamp, rtrim(product_code, ' ') AS product_code, '{name}' AS check_name, {first} AS first_kg,
+       {second} AS second_kg, first_kg - second_kg AS diff_kg
+FROM l GROUP BY 1, 2, 3 HAVING {first} <> {second}
+""" for name, first, second in _SHEET_PAIRS)

@@ -25,6 +25,16 @@ def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.resubmission_changes(t.file_ledger, t.harvest_lines, t.movement_lines, t.forecast_lines)
 
 
+def supply_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all farms together expect to deliver per day and product, by their newest forecasts."""
+    return P.supply_outlook(Tables(spark, tables_dir).forecast_lines)
+
+
+def stock_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when the produce in each farm's stores has been lying there."""
+    return P.stock_by_age(Tables(spark, tables_dir).movement_lines)
+
+
 def trace_recalled_produce(spark: SparkSession, tables_dir: str, farm: str = "北京",
                            stamp: str = "2016041500") -> DataFrame:
     """Every place a farm's produce may have reached through transfers, with the sales orders to call back."""

@@ -76,6 +76,25 @@ FROM old FULL JOIN new USING (farm, stamp, product_code, measure, previous_stamp
 WHERE coalesce(old.kg, 0) <> coalesce(new.kg, 0)
 """
 
+_WEEK = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+_TARGETS = "\n  UNION ALL ".join(
+    [f"SELECT farm, code, stamp, day + {n} AS target_date, day{n}_kg AS kg FROM l" for n in range(1, 6)]
+    + [f"SELECT farm, code, stamp, day + CAST({n} + 8 - isodow(day) AS INTEGER), {name}_kg FROM l"
+       + (" WHERE day1_kg IS NULL OR isodow(day) <> 7" if name == "mon" else "") for n, name in enumerate(_WEEK)])
+
+SUPPLY_OUTLOOK_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT ON (row_id) *, rtrim(product_code, ' ') AS code, CAST({_DATE} AS DATE) AS day
+  FROM forecast_lines WHERE {_DATE} IS NOT NULL
+), t AS (
+  SELECT * FROM ({_TARGETS}) WHERE kg IS NOT NULL
+  QUALIFY stamp = max(stamp) OVER (PARTITION BY farm, code, target_date)
+)
+SELECT CAST(target_date AS DATE) AS target_date, code AS product_code,
+       CAST(sum(kg) AS DECIMAL(38,3)) AS forecast_kg, count(DISTINCT farm) AS farms
+FROM t GROUP BY ALL
+"""
+
 
 def _place(column: str) -> str:
     return f"nullif(trim(replace({column}, '农场', ''), {_SPACE}), '')"

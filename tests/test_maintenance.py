@@ -14,6 +14,7 @@ CASES = [
     ("transfer_reconciliation", M.transfer_reconciliation, S.TRANSFER_RECONCILIATION_SQL),
     ("stock_carryover_check", M.stock_carryover_check, S.STOCK_CARRYOVER_CHECK_SQL),
     ("sheet_total_mismatch", M.sheet_total_mismatch, S.SHEET_TOTAL_MISMATCH_SQL),
+    ("cross_sheet_check", M.cross_sheet_check, S.CROSS_SHEET_CHECK_SQL),
     ("monthly_farm_harvest", M.monthly_farm_harvest, S.MONTHLY_FARM_HARVEST_SQL),
     ("missing_submissions", M.missing_submissions, S.MISSING_SUBMISSIONS_SQL),
     ("product_stock_trend", M.product_stock_trend, S.PRODUCT_STOCK_TREND_SQL),
