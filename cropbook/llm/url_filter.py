@@ -74,7 +74,9 @@ def _words(site: Column) -> Column:
 def rule_index(pages: DataFrame, rules: tuple[UrlRule, ...], url_column: str = "url") -> dict[str, list[UrlRule]]:
     """Each rule under its token that the fewest of all URLs have.
 
-    Counts cover every row; only the counts of the rules' own tokens come back.
+    Counts cover every row; only the counts of the rules' own tokens come back.  URLs may write
+    a phrase's words as one (``cheappills``), so a phrase is also found under every run of its
+    words that holds the rarest one.
     """
     known = F.array(*[F.lit(t) for t in sorted({t for r in rules for t in r.tokens})])
     url = F.col(url_column)
@@ -83,7 +85,11 @@ def rule_index(pages: DataFrame, rules: tuple[UrlRule, ...], url_column: str = "
     index: dict[str, list[UrlRule]] = {}
     for rule in rules:
         rarest = min(rule.tokens, key=lambda t: (counts.get(t, 0), -len(t), t))
-        index.setdefault(rarest, []).append(rule)
+        place, words = rule.tokens.index(rarest), len(rule.tokens)
+        spellings = {rarest} if rule.is_site else {
+            "".join(rule.tokens[a:b]) for a in range(place + 1) for b in range(place + 1, words + 1)}
+        for spelling in sorted(spellings):
+            index.setdefault(spelling, []).append(rule)
     return index
 
 
