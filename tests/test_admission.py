@@ -72,6 +72,15 @@ def test_compat_reads_names_as_posix_expressions(spark):
     assert got == {name for name, found in loaded.items() if not found}
 
 
+def test_compat_broadcasts_no_fragments(spark, tmp_path):
+    # Fragments of a long ledger outgrow the driver, though its file looks small enough to broadcast.
+    spark.createDataFrame([(f"file:/landing/d/{n}",) for n in LANDING], "path string").write.parquet(f"{tmp_path}/files")
+    spark.createDataFrame([(n,) for n in LEDGER], "file_name string").write.parquet(f"{tmp_path}/ledger")
+    left = A.anti_join_loaded_files_compat(spark.read.parquet(f"{tmp_path}/files"), spark.read.parquet(f"{tmp_path}/ledger"))
+    assert {r.file_name for r in left.collect()} == brute_force_compat(LANDING, LEDGER)
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exact_anti_join_ignores_case_only(spark):
     files = spark.createDataFrame([(f"file:/landing/d/{n}",) for n in LANDING], "path string")
     ledger = spark.createDataFrame([(n,) for n in LEDGER], "file_name string")
