@@ -1,5 +1,6 @@
 """Sheet loading on one hand-built current-template workbook with hand-worked results."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -63,6 +64,14 @@ def _facts(run, sheet):
     return run.facts.where(F.col("sheet_no") == sheet).orderBy("row_no").collect()
 
 
+def test_only_rows_that_pass_are_typed_and_kept(run):
+    wanted = run.checked.count() + 1  # And the one row of the sheet that is too narrow.
+    assert run.parsed.count() == wanted < len(ROWS)
+    kept = replace(run, _persisted=[]).persist()
+    assert kept.parsed.count() == wanted and "cells" not in kept.parsed.columns
+    kept.unpersist()
+
+
 def test_harvest_rows(run):
     rows = _facts(run, 1)
     assert [(r.product_code, r.plot, str(r.harvest_date), r.harvest_kg, r.area) for r in rows] == [
